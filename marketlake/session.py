@@ -33,3 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` beneath the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/marketlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_python_code() -> None:
+    """Let Python workers run this package's functions without installing it on executors.
+
+    Functions used in pandas UDFs are serialised with their code (by value) instead of by
+    module reference.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["marketlake"])
