@@ -1,4 +1,6 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables.
+
+Floats are compared at six decimals and timestamps as naive UTC; rows as a multiset."""
 
 from __future__ import annotations
 
