@@ -54,18 +54,21 @@ def split_records(messages: DataFrame, value: str = "value") -> DataFrame:
     row.
     """
     v = F.col("_v")
-    head = F.substring(F.regexp_replace(F.col(value), r"^\s+", ""), 1, 1)
+    # The first non-blank character tells an object from an array; it is computed once per
+    # message, before the explode, from the first characters only.
+    head = F.substring(F.regexp_replace(F.substring(F.col(value), 1, 64), r"^\s+", ""), 1, 1)
     items = (
-        F.when(v.isNotNull() & (head == "["), F.try_variant_get(v, "$", "array<variant>"))
-        .when(v.isNotNull() & (head == "{"), F.array(v))
+        F.when(F.col("_head") == "[", F.try_variant_get(v, "$", "array<variant>"))
+        .when(F.col("_head") == "{", F.array(v))
         .otherwise(F.array(F.lit(None).cast("variant")))
     )
-    is_container = v.isNotNull() & head.isin("[", "{")
     parsed = messages.withColumn("_v", F.try_parse_json(F.col(value)))
-    out = parsed.select("*", is_container.alias("_container"), F.posexplode(items).alias("_pos", "_elem"))
+    parsed = parsed.withColumn("_head", F.when(v.isNotNull(), head))
+    parsed = parsed.withColumn("_container", F.col("_head").isin("[", "{"))
+    out = parsed.select("*", F.posexplode(items).alias("_pos", "_elem"))
     out = out.withColumn("position", F.when(F.col("_container"), F.col("_pos")).cast("int"))
     out = out.withColumn("_rec", F.try_variant_get(F.col("_elem"), "$", "map<string,variant>"))
-    return out.drop("_container", "_pos", "_v")
+    return out.drop("_container", "_head", "_pos", "_v")
 
 
 def _field(key: str) -> Column:
