@@ -3,9 +3,9 @@
 Each symbol's rows are taken in the fixed order of ``functions.ordering.HISTORY_ORDER`` (time,
 then the row's values, NULLs first), and every indicator is a function of a row and the rows
 before it. Bounded look-backs (moving averages, lags, RSI sums) are window frames evaluated in
-(symbol, block) partitions with the block's predecessors copied in as context
-(``operators.sequencing``); unbounded ones (expanding mean, full-history EMA) run in blocks and
-carry a per-block summary forward. No step holds a whole symbol in one task.
+(symbol, UTC date) partitions with the rows just before each day copied in as context
+(``operators.sequencing``); unbounded ones (expanding mean, full-history EMA) run per bucket or
+block and carry a small per-bucket summary forward. No step holds a whole symbol in one task.
 """
 
 from __future__ import annotations
@@ -23,24 +23,24 @@ EMA_FULL_BLOCK = 512  # r ** 512 is about 6e-23: older blocks are below the 1e-2
 
 
 def sequence_history(history: DataFrame, with_total: bool = False, keys=KEYS) -> DataFrame:
-    """Number each symbol's rows 0, 1, ... in history order (column ``_seq``)."""
+    """Number each symbol's rows 0, 1, ... in history order (column ``_seq``), per UTC-date bucket."""
     return sq.number_rows(history, keys, ascending(HISTORY_ORDER), utc_date("time"), with_total=with_total)
 
 
-def trailing_frame(history: DataFrame, lookback: int, keys=KEYS, sequenced: bool = False):
-    """Sequence ``history`` and lay it out in blocks whose windows see ``lookback`` predecessors.
+def trailing_frame(history: DataFrame, lookback: int, keys=KEYS, with_total: bool = False):
+    """Sequence ``history`` and add each (symbol, date)'s ``lookback`` predecessors as context.
 
-    Returns the blocked frame and its window; evaluate frame columns, then call ``finish``.
+    Returns the frame and its window; evaluate frame columns, then call ``finish``.
     """
-    seqd = history if sequenced else sequence_history(history, keys=keys)
-    return sq.with_lookback(seqd, lookback), sq.block_window(keys)
+    df = sq.with_lookback(history, keys, ascending(HISTORY_ORDER), utc_date("time"), lookback, with_total=with_total)
+    return df, sq.bucket_window(keys)
 
 
 def finish(df: DataFrame) -> DataFrame:
-    return df.where(~F.col(sq.CONTEXT)).drop(sq.CONTEXT, sq.BLOCK)
+    return sq.finish(df)
 
 
-# Column builders over the block window ``w`` (ordered by ``_seq``).
+# Column builders over the window ``w`` of a trailing frame (ordered by ``_seq``).
 
 def sma_col(w: Window, n: int, value: str = "close") -> Column:
     """Mean of the non-null values among this row and the n - 1 before it; NULL if none."""
@@ -93,7 +93,7 @@ def sma(history: DataFrame, n: int = 20, name: str = "sma_20") -> DataFrame:
 
 
 def sma_expanding(history: DataFrame, name: str = "sma_all") -> DataFrame:
-    """Mean of every non-null close so far, from running sums carried across blocks."""
+    """Mean of every non-null close so far, from running sums carried across date buckets."""
     seqd = sequence_history(history)
     out = sq.running_sums(seqd, KEYS, {"_sum": F.col("close"), "_cnt": F.col("close").isNotNull().cast("double")})
     out = out.withColumn(name, F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt")))
@@ -162,7 +162,7 @@ def trailing_history(history: DataFrame, n: int = 20) -> DataFrame:
 
 
 def add_indicators(df: DataFrame, w: Window, sma_n: int = 20, ema_n: int = 20, rsi_changes: int = 15) -> DataFrame:
-    """Add sma_20, ema_20 and rsi_14 to a blocked frame (look-back >= max(sma_n - 1, ema_n - 1, rsi_changes))."""
+    """Add sma_20, ema_20 and rsi_14 to a trailing frame (look-back >= max(sma_n - 1, ema_n - 1, rsi_changes))."""
     df = df.withColumn("change", change_col(w))
     return (
         df.withColumn("sma_20", sma_col(w, sma_n))
@@ -183,13 +183,13 @@ def latest_indicators(history: DataFrame, as_of, lookback: int = 20) -> DataFram
     """Indicators of each symbol's last row at or before ``as_of``.
 
     Only the last ``lookback + 1`` rows of a symbol can influence its last row, so the window runs
-    over those rows alone.
+    over those rows alone (at most ``lookback + 1`` per symbol).
     """
     h = history.where(F.col("time") <= F.lit(as_of))
     seqd = sequence_history(h, with_total=True)
     tail = seqd.where(F.col(sq.SEQ) >= F.col(sq.TOTAL) - 1 - lookback)
-    df, w = trailing_frame(tail, lookback, sequenced=True)
-    df = finish(add_indicators(df, w))
+    w = Window.partitionBy(*KEYS).orderBy(sq.SEQ)
+    df = add_indicators(tail, w)
     last = df.where(F.col(sq.SEQ) == F.col(sq.TOTAL) - 1)
     return last.select("symbol", "time", "close", "sma_20", "ema_20", "rsi_14")
 

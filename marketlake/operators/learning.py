@@ -39,8 +39,7 @@ def _feature_cols(prefix: str, lag: int, w):
 def labelled_rows(history: DataFrame, train_share: float = 0.7) -> DataFrame:
     """Rows with the previous row's features (and the ones before, for the previous prediction),
     the up/down label, and the train/test split by position in the symbol's history."""
-    seqd = ind.sequence_history(history, with_total=True)
-    df, w = ind.trailing_frame(seqd, 22, sequenced=True)
+    df, w = ind.trailing_frame(history, 22, with_total=True)
     df = ind.add_indicators(df, w)
     df = df.withColumn("_prev_close", F.lag("close").over(w))
     df = df.withColumn("_ret", F.col("close") / F.col("_prev_close") - 1)

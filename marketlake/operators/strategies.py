@@ -3,7 +3,7 @@
 A strategy turns each row into a position (0 or 1). Results per symbol: ``profit`` sums the
 previous row's position times the close change over rows where both closes exist, and
 ``trades`` counts rows whose position differs from the previous one (starting from 0).
-Positions come from window frames over blocked (symbol, block) partitions, and the per-symbol
+Positions come from window frames over (symbol, date) partitions with context rows, and the per-symbol
 sums are partial aggregations, so a busy symbol never lands in one task.
 """
 
@@ -72,14 +72,14 @@ def rsi_band_strategy(history: DataFrame, changes: int = 15, buy_below: float =
                       name: str | None = None) -> DataFrame:
     """Go long when RSI < ``buy_below``, flat when RSI > ``sell_above``, otherwise keep the position.
 
-    The kept position is a forward fill of the last signal, carried across blocks by
+    The kept position is a forward fill of the last signal, carried across date buckets by
     ``sequencing.carry_last``.
     """
     df, w = ind.trailing_frame(history, changes)
     df = df.withColumn("_prev_close", F.lag("close").over(w)).withColumn("change", ind.change_col(w))
     r = ind.rsi_from(ind.gain_col(w, changes), ind.loss_col(w, changes))
     df = df.withColumn("_signal", F.when(r < buy_below, F.lit(1)).when(r > sell_above, F.lit(0)))
-    df = ind.finish(df)
+    df = df.where(~F.col(sq.CONTEXT)).drop(sq.CONTEXT)
     df = sq.carry_last(df, ind.KEYS, "_signal", "_pos", prev_out="_prev_pos")
     pos = F.coalesce(F.col("_pos"), F.lit(0))
     prev = F.coalesce(F.col("_prev_pos"), F.lit(0))

@@ -17,7 +17,7 @@ def bars(spark, series):
     rows = []
     for sym, closes in series.items():
         for i, c in enumerate(closes):
-            # Every seventh bar jumps a day, so the series spans several date buckets.
+            # Every seventh bar jumps a day, so look-backs reach across several date buckets.
             t = T0 + dt.timedelta(minutes=i, days=i // 7)
             rows.append((t, sym, None, None, None, None if c is None else float(c), 1, "{}"))
     return spark.createDataFrame(rows, MARKET_DATA)
@@ -50,19 +50,11 @@ def r6(x):
     return None if x is None else round(x, 6)
 
 
-@pytest.fixture(params=[None, 32], ids=["one-block", "32-row-blocks"])
-def block_rows(request, monkeypatch):
-    # Small blocks push rows across block edges, where context rows must supply the look-back.
-    if request.param:
-        monkeypatch.setattr(sq, "BLOCK_ROWS", request.param)
-    return request.param
-
-
 def collect(df, col):
     return {(r["symbol"], r["time"]): r[col] for r in df.collect()}
 
 
-def test_known_values(spark, block_rows):
+def test_known_values(spark):
     h = bars(spark, SERIES)
     full = ind.indicators(h).orderBy("symbol", "time").collect()
     all_sma = collect(ind.sma_expanding(h), "sma_all")
@@ -98,7 +90,7 @@ def test_full_history_ema_matches_pandas(spark):
     assert np.allclose(got, expected, rtol=0, atol=1e-9)
 
 
-def test_later_rows_do_not_change_earlier_values(spark, block_rows):
+def test_later_rows_do_not_change_earlier_values(spark):
     full = bars(spark, {"S": MAIN})
     cut = bars(spark, {"S": MAIN[:12]})
     a = collect(ind.indicators(full), "rsi_14")

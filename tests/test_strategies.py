@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlake.operators import sequencing as sq
 from marketlake.operators import strategies
 from marketlake.plans import history
 from marketlake.schemas import MARKET_DATA
@@ -59,10 +58,7 @@ def brute_rsi_band(pdf, changes=15, lo=30, hi=70):
     return out
 
 
-@pytest.mark.parametrize("blocks", [None, 64])
-def test_rsi_band_matches_brute_force(spark, sf001, monkeypatch, blocks):
-    if blocks:
-        monkeypatch.setattr(sq, "BLOCK_ROWS", blocks)
+def test_rsi_band_matches_brute_force(spark, sf001):
     expected = brute_rsi_band(ordered_history(spark, sf001))
     got = {r["symbol"]: (r["profit"], r["trades"]) for r in history.strategy_rsi_band(spark, sf001).collect()}
     assert set(got) == set(expected)
