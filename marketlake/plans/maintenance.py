@@ -95,9 +95,9 @@ def _vendor_as_history_sql(extra: str) -> str:
 def bars_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append regular-hours vendor bars for minutes the history lacks; return the appended rows."""
     table = load_table(spark, "bar_history", read_table(spark, data_dir, "bar_history"))
+    # The latest-version reduction groups by (symbol, minute), which spreads the feed's symbol-days
+    # over all tasks; the anti-join against history is keyed the same way.
     vendor = read_table(spark, data_dir, "vendor_bars")
-    # Cluster by (symbol, day) so each task loads whole symbol-days of the vendor feed.
-    vendor = vendor.repartition("symbol", F.to_date("timestamp"))
     rows = hist.backfill_rows(vendor, table.read())
     staging = run_path(spark, "backfill")
     rows.write.parquet(staging)
@@ -188,7 +188,7 @@ def materialize_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     the source table is only read."""
     out = run_path(spark, "indicators")
     rows = indicators.indicators(read_table(spark, data_dir, "bar_history"))
-    rows.withColumn("date", F.to_date("time")).write.mode("overwrite").partitionBy("date").parquet(out)
+    rows.withColumn("date", F.to_date("time")).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(out)
     return spark.read.parquet(out).select(*MARKET_DATA_COLUMNS, "sma_20", "ema_20", "rsi_14")
 
 

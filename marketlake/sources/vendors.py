@@ -48,9 +48,10 @@ def ingest_vendor_bars(landed: DataFrame) -> DataFrame:
 
 
 def write_bar_table(bars: DataFrame, path: str, time_col: str = "timestamp") -> None:
-    """Write bars partitioned by UTC date, clustered so each date lands in few files."""
+    """Write bars partitioned by UTC date. The rebalance hint clusters rows by date and lets adaptive
+    execution split busy dates and merge small ones, so files are neither tiny nor huge."""
     out = bars.withColumn("date", F.to_date(time_col))
-    out.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    out.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def land_feeds(landed: DataFrame, out_dir: str, vendors=("kestrel", "lumen")) -> dict[str, str]:

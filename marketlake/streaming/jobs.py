@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -113,28 +113,30 @@ class HistoryIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = time.time()
-        classified = records.classify(batch).persist()
+        # Counts ride along with the writes (observed metrics), so no extra pass over the batch.
+        seen = Observation(f"messages_{batch_id}")
+        checked = Observation(f"records_{batch_id}")
+        messages = batch.observe(seen, F.count(F.lit(1)).alias("messages"))
+        classified = records.classify(messages).observe(
+            checked,
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_stored"),
+            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
+        ).persist()
         try:
             good = records.accepted_history(classified).withColumn("date", F.to_date("time"))
             good = good.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._write(good.repartition("date"), self.history_path, ["batch_id", "date"])
+            self._write(good.hint("rebalance", "date"), self.history_path, ["batch_id", "date"])
             bad = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "position", "reason",
                 F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
                 "published_at",
             ).withColumn("batch_id", F.lit(batch_id).cast("long"))
             self._write(bad.coalesce(1), self.quarantine_path, ["batch_id"])
-            counts = classified.agg(
-                F.count_distinct("msg_id").alias("messages"),
-                F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_stored"),
-                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
-            ).first()
         finally:
             classified.unpersist()
-        # Messages that yield no record ([]) still count as read.
-        n_messages = batch.select("msg_id").distinct().count()
+        counts = {**seen.get, **checked.get}
         metrics = spark.createDataFrame(
-            [(batch_id, n_messages, counts["rows_stored"], counts["rows_rejected"], int((time.time() - start) * 1000))],
+            [(batch_id, counts["messages"], counts["rows_stored"], counts["rows_rejected"], int((time.time() - start) * 1000))],
             "batch_id long, messages long, rows_stored long, rows_rejected long, duration_ms long",
         )
         self._write(metrics.coalesce(1), self.metrics_path, ["batch_id"])
