@@ -330,3 +330,57 @@ SELECT trade_date, CAST(rk AS INT) AS "rank", symbol, pct_change FROM (
   WHERE "close" IS NOT NULL AND "open" > 0
 ) WHERE rk <= 5
 """
+
+
+def _indicator_columns_sql() -> str:
+    r = "(1 - 0.0952380952)"
+    terms = " + ".join(
+        f"coalesce(lag(\"close\", {k}) OVER ({SEQ_WINDOW}), 0) * pow({r}, {k + 1})" if k else f"coalesce(\"close\", 0) * {r}"
+        for k in range(20)
+    )
+    return f"""avg("close") OVER ({SEQ_WINDOW} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+  CASE WHEN count("close") OVER ({SEQ_WINDOW} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) > 0
+       THEN ({terms}) / ({r} * (1 - pow({r}, least(seq + 1, 20))) / (1 - {r})) END AS ema_20,
+  CASE WHEN sum(greatest(ch, 0)) OVER w15 + sum(greatest(-ch, 0)) OVER w15 > 0
+       THEN 100 * sum(greatest(ch, 0)) OVER w15 / (sum(greatest(ch, 0)) OVER w15 + sum(greatest(-ch, 0)) OVER w15) END AS rsi_14"""
+
+
+_W15 = f"WINDOW w15 AS ({SEQ_WINDOW} ROWS BETWEEN 14 PRECEDING AND CURRENT ROW)"
+
+MATERIALIZE_INDICATORS_SQL = f"""SELECT "time", symbol, "open", high, low, "close", volume, additional_data,
+  {_indicator_columns_sql()}
+FROM ({_CHANGES_SQL}) {_W15}"""
+
+LATEST_INDICATORS_SQL = f"""
+WITH o AS (
+  SELECT *, coalesce("close" - lag("close") OVER ({SEQ_WINDOW}), 0) AS ch FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "time", "close" NULLS FIRST, "open" NULLS FIRST,
+      high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST, additional_data NULLS FIRST) - 1 AS seq
+    FROM ({HISTORY_SQL}) WHERE "time" <= {RUN_TIME_SQL})
+), i AS (SELECT symbol, "time", "close", seq, max(seq) OVER (PARTITION BY symbol) AS last_seq, {_indicator_columns_sql()} FROM o {_W15})
+SELECT symbol, "time", "close", sma_20, ema_20, rsi_14 FROM i WHERE seq = last_seq
+"""
+
+TRAILING_HISTORY_SQL = f"""SELECT "time", symbol, "close",
+  list("close") OVER ({SEQ_WINDOW} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS closes FROM ({ORDERED_SQL})"""
+
+
+def _sma_strategy_sql(n: int, head: str) -> str:
+    return f"""
+SELECT {head}, symbol,
+       coalesce(sum(CASE WHEN "close" IS NOT NULL AND prev_close IS NOT NULL THEN prev_pos * ("close" - prev_close) END), 0) AS profit,
+       CAST(sum(CASE WHEN pos <> prev_pos THEN 1 ELSE 0 END) AS BIGINT) AS trades
+FROM (
+  SELECT *, coalesce(lag(pos) OVER ({SEQ_WINDOW}), 0) AS prev_pos FROM (
+    SELECT *, CASE WHEN "close" > round(avg("close") OVER ({SEQ_WINDOW} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW), 6)
+                   THEN 1 ELSE 0 END AS pos,
+           lag("close") OVER ({SEQ_WINDOW}) AS prev_close
+    FROM ({ORDERED_SQL})
+  )
+) GROUP BY symbol
+"""
+
+
+STRATEGY_PARAM_SWEEP_SQL = " UNION ALL ".join(
+    f"({_sma_strategy_sql(n, f'CAST({n} AS INT) AS window_rows')})" for n in (5, 10, 20, 50, 100, 200)
+)

@@ -56,7 +56,12 @@ def rows_of_duck(con, sql):
 
 
 def key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    def k(x):
+        if isinstance(x, tuple):
+            return (False, "tuple", tuple(k(y) for y in x))
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(k(x) for x in r)
 
 
 def compare(spark_df, con, sql, ordered=False):

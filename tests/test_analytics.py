@@ -1,6 +1,7 @@
 """Approximate and cross-sectional analytics against exact or brute-force answers."""
 
 import datetime as dt
+import json
 import math
 
 import numpy as np
@@ -91,3 +92,29 @@ def test_as_of_never_looks_ahead(spark, sf001):
     out = ticks.as_of_tick_bar(spark, sf001)
     bad = out.where(F.col("bar_time") + F.expr("INTERVAL 1 MINUTE") > F.col("timestamp")).count()
     assert bad == 0
+
+
+def _canonical(v):
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return json.dumps(v)
+    if isinstance(v, (int, float)):
+        return repr(float(v))
+    return json.dumps(v, sort_keys=True)
+
+
+def test_extras_key_profile_matches_python(spark, odd):
+    from marketlake.plans import history
+
+    n_rows, values = {}, {}
+    for r in read_table(spark, odd, "bar_history").select("additional_data").collect():
+        try:
+            obj = json.loads(r[0]) if r[0] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k, v in obj.items():
+            n_rows[k] = n_rows.get(k, 0) + 1
+            values.setdefault(k, set()).add(_canonical(v))
+    got = {r["field"]: (r["n_rows"], r["distinct_values"]) for r in history.extras_key_profile(spark, odd).collect()}
+    assert got == {k: (n_rows[k], len(values[k])) for k in n_rows}

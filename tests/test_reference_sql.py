@@ -46,6 +46,10 @@ CASES = {
     "history_duplicates": (history.history_duplicates, history.HISTORY_DUPLICATES_SQL),
     "daily_row_counts": (history.daily_row_counts, history.DAILY_ROW_COUNTS_SQL),
     "top_movers": (history.top_movers, history.TOP_MOVERS_SQL),
+    "materialize_indicators": (maintenance.materialize_indicators, history.MATERIALIZE_INDICATORS_SQL),
+    "latest_indicators": (history.latest_indicators, history.LATEST_INDICATORS_SQL),
+    "trailing_history": (history.trailing_history, history.TRAILING_HISTORY_SQL),
+    "strategy_param_sweep": (history.strategy_param_sweep, history.STRATEGY_PARAM_SWEEP_SQL),
 }
 
 
