@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, bars, joins, records
+from marketlake.operators import analytics, bars, joins, quality, records
 from marketlake.sources.tables import read_table
 
 
@@ -191,3 +191,37 @@ t AS (SELECT tick_id, symbol, CAST("timestamp" AS TIMESTAMP) AS ts, price FROM t
 SELECT t.tick_id, t.symbol, t.ts AS "timestamp", t.price, b.bar_time, b.bar_close
 FROM t ASOF LEFT JOIN last_bar b ON t.symbol = b.symbol AND t.ts >= b.avail
 """
+
+
+def tick_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tick_arrival_delay(_ticks(spark, data_dir))
+
+
+_DELAY = "(epoch_us(CAST(received_at AS TIMESTAMP)) - epoch_us(CAST(\"timestamp\" AS TIMESTAMP))) / 1000000.0"
+
+TICK_ARRIVAL_DELAY_SQL = f"""
+SELECT symbol, {NY_DATE.format(c='"timestamp"')} AS trade_date, count(*) AS n_ticks,
+       avg({_DELAY}) AS avg_delay_s, max({_DELAY}) AS max_delay_s,
+       count(*) FILTER (WHERE {_DELAY} > 5) AS later_than_5s, count(*) FILTER (WHERE {_DELAY} > 60) AS later_than_60s
+FROM ticks WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tick_bar_reconcile(bars.ohlcv_bars(_ticks(spark, data_dir)), read_table(spark, data_dir, "bar_history"))
+
+
+TICK_BAR_RECONCILE_SQL = f"""
+WITH tb AS (SELECT symbol, "time", "close" AS tick_close, volume AS tick_volume FROM ({OHLCV_BARS_SQL}) WHERE symbol IS NOT NULL),
+h AS (
+  SELECT symbol, "time", hist_close, hist_volume FROM (
+    SELECT symbol, CAST("time" AS TIMESTAMP) AS "time", "close" AS hist_close, volume AS hist_volume,
+           row_number() OVER (PARTITION BY symbol, "time" ORDER BY "close" DESC NULLS LAST, "open" DESC NULLS LAST,
+             high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST, additional_data DESC NULLS LAST) AS rk
+    FROM bar_history) WHERE rk = 1
+)
+SELECT coalesce(tb.symbol, h.symbol) AS symbol, coalesce(tb."time", h."time") AS "time",
+       CASE WHEN tb.symbol IS NULL THEN 'history_only' WHEN h.symbol IS NULL THEN 'ticks_only' ELSE 'both' END AS status,
+       tick_close, hist_close, hist_close - tick_close AS close_diff, tick_volume, hist_volume, hist_volume - tick_volume AS volume_diff
+FROM tb FULL OUTER JOIN h ON tb.symbol = h.symbol AND tb."time" = h."time"
+"""

@@ -50,6 +50,8 @@ CASES = {
     "latest_indicators": (history.latest_indicators, history.LATEST_INDICATORS_SQL),
     "trailing_history": (history.trailing_history, history.TRAILING_HISTORY_SQL),
     "strategy_param_sweep": (history.strategy_param_sweep, history.STRATEGY_PARAM_SWEEP_SQL),
+    "tick_arrival_delay": (ticks.tick_arrival_delay, ticks.TICK_ARRIVAL_DELAY_SQL),
+    "tick_bar_reconcile": (ticks.tick_bar_reconcile, ticks.TICK_BAR_RECONCILE_SQL),
 }
 
 
