@@ -194,19 +194,40 @@ def materialize_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_strategies(spark: SparkSession, definitions: DataFrame, results_path: str, view: str = ANALYTICS_VIEW) -> list[str]:
     """Run every enabled strategy over ``view`` and append its results; a failing strategy is
-    reported and skipped. Returns the names that ran."""
+    reported and skipped. Returns the names that ran.
+
+    Strategies whose plans build are unioned and written in one job; only if that job fails are
+    they written one by one, so a strategy failing at run time cannot stop the others either.
+    """
     # Strategy definitions are a handful of configuration rows, read on the driver.
     defs = definitions.where(F.col("enabled")).orderBy("strategy_id").collect()
-    ran = []
+    cols = [f.name for f in STRATEGY_RESULTS.fields]
+    built = []
     for d in defs:
         try:
             strategy = strategies.from_definition(d["name"], d["rule"], d["params"], d["query"])
-            result = strategy.run(spark, view).select(*[f.name for f in STRATEGY_RESULTS.fields])
-            result.write.mode("append").parquet(results_path)
-            ran.append(d["name"])
-        except Exception as exc:  # one strategy's failure must not stop the others
+            built.append((d["name"], strategy.run(spark, view).select(*cols)))
+        except Exception as exc:  # a strategy that cannot be planned is skipped
             print(f"strategy {d['name']} failed: {exc}")
-    return ran
+    if not built:
+        return []
+    combined = built[0][1]
+    for _, df in built[1:]:
+        combined = combined.unionByName(df)
+    staging = run_path(spark, "strategy_batch")
+    try:
+        combined.write.parquet(staging)
+        spark.read.parquet(staging).write.mode("append").parquet(results_path)
+        return [name for name, _ in built]
+    except Exception:
+        ran = []
+        for name, df in built:
+            try:
+                df.write.mode("append").parquet(results_path)
+                ran.append(name)
+            except Exception as exc:  # one strategy's failure must not stop the others
+                print(f"strategy {name} failed: {exc}")
+        return ran
 
 
 def strategy_cycle(spark: SparkSession, data_dir: str, as_of=RUN_TIME, hours: float = 24) -> DataFrame:

@@ -118,3 +118,24 @@ def test_learned_strategy_held_out(spark, sf001):
         assert r["n_train"] > r["n_test"] > 0
     again = sorted(history.learned_strategy(spark, sf001).collect())
     assert again == sorted(out)
+
+
+def test_runtime_failure_is_isolated(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketlake.plans import maintenance
+    from marketlake.schemas import STRATEGIES
+    from marketlake.sources.tables import read_table
+
+    read_table(spark, sf0001, "market_snapshot").createOrReplaceTempView("market_data")
+    now = dt.datetime(2025, 1, 1)
+    # The first query plans fine but fails while running: symbols are not numbers (ANSI cast error).
+    defs = spark.createDataFrame(
+        [(1, "fails_at_run_time", "SELECT time, symbol, open, high, low, CAST(symbol AS DOUBLE) AS close, volume, "
+          "additional_data FROM market_data", "close_above_sma", '{"window": 5}', True, now),
+         (2, "fine", None, "close_above_sma", '{"window": 5}', True, now)],
+        STRATEGIES,
+    )
+    ran = maintenance.run_strategies(spark, defs, str(tmp_path / "results"))
+    assert ran == ["fine"]
+    assert spark.read.parquet(str(tmp_path / "results")).select(F.countDistinct("strategy")).first()[0] == 1
