@@ -20,6 +20,19 @@ from marketlake.operators import bars, records
 from marketlake.schemas import MARKET_DATA_COLUMNS
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window and dedup state in RocksDB (on local disk, checkpointed) rather than in executor
+    memory, unless the session already names a state store. Set before a query's first run: a
+    checkpoint keeps the provider it was created with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -43,6 +56,7 @@ def _json_sink(rows: DataFrame, sink: str, checkpoint: str, fmt: str, options, a
 def tumbling_stats_query(ticks: DataFrame, sink: str, checkpoint: str, fmt: str = "text", delay: str = "5 seconds",
                          options=None, available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Per symbol and one-minute event-time window: mean tick price and total volume."""
+    use_rocksdb_state(ticks.sparkSession)
     t = ticks.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
     stats = bars.tumbling_stats(t)
     return _json_sink(stats, sink, checkpoint, fmt, options, available_now, processing_time, "tumbling_stats")
@@ -51,6 +65,7 @@ def tumbling_stats_query(ticks: DataFrame, sink: str, checkpoint: str, fmt: str
 def sliding_stats_query(messages: DataFrame, sink: str, checkpoint: str, fmt: str = "text", delay: str = "1 minute",
                         options=None, available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Decode bar messages, then five-minute windows sliding by one minute per symbol."""
+    use_rocksdb_state(messages.sparkSession)
     decoded = records.decode_bars(messages).where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
     stats = bars.sliding_stats(decoded, time_col="timestamp")
     return _json_sink(stats, sink, checkpoint, fmt, options, available_now, processing_time, "sliding_stats")
@@ -62,6 +77,7 @@ def tick_bars_query(ticks: DataFrame, table_path: str, checkpoint: str, delay: s
 
     The file sink commits each batch in its own log, so a replayed batch adds no files twice.
     """
+    use_rocksdb_state(ticks.sparkSession)
     t = ticks.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
     out = bars.ohlcv_bars(t).withColumn("date", F.to_date("time"))
     w = (
@@ -78,6 +94,7 @@ def tick_dedup_query(ticks: DataFrame, sink_path: str, checkpoint: str, delay: s
     Dedup state for an id is kept only until the watermark passes its event time, so state stays
     bounded by the watermark delay.
     """
+    use_rocksdb_state(ticks.sparkSession)
     t = ticks.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
     out = t.dropDuplicatesWithinWatermark(["tick_id"])
     w = (
