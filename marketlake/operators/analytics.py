@@ -150,16 +150,26 @@ def heavy_hitter_symbols(ticks: DataFrame, min_share: float = 0.05) -> DataFrame
 
 def session_gap_fill(history: DataFrame, zone: str = "America/New_York") -> DataFrame:
     """Every minute from a symbol's first to last regular-session bar of each day, with the close
-    carried forward and ``filled`` marking minutes without a bar. Windows are per symbol-day."""
+    carried forward and ``filled`` marking minutes without a bar.
+
+    Rows are hash-partitioned once by (symbol, trading date); the per-minute reduction, the day's
+    minute spine, their merge and the forward fill all run inside those partitions.
+    """
     h = history.where(regular_hours("time", zone)).withColumn("trade_date", local_date("time", zone))
+    h = h.repartition("symbol", "trade_date")
     minute = F.date_trunc("minute", "time")
-    per_min = h.groupBy("symbol", "trade_date", minute.alias("time")).agg(F.max("close").alias("_close"))
+    per_min = h.groupBy("symbol", "trade_date", minute.alias("time")).agg(
+        F.max("close").alias("_close"), F.lit(True).alias("_has")
+    )
     spine = per_min.groupBy("symbol", "trade_date").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
     spine = spine.select(
-        "symbol", "trade_date", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("time")
+        "symbol", "trade_date", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("time"),
+        F.lit(None).cast("double").alias("_close"), F.lit(False).alias("_has"),
+    )
+    merged = per_min.unionByName(spine).groupBy("symbol", "trade_date", "time").agg(
+        F.max("_close").alias("_close"), F.max("_has").alias("_has")
     )
-    j = spine.join(per_min.withColumn("_has", F.lit(True)), ["symbol", "trade_date", "time"], "left")
     w = Window.partitionBy("symbol", "trade_date").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(
-        "symbol", "time", F.last("_close", ignorenulls=True).over(w).alias("close"), F.col("_has").isNull().alias("filled")
+    return merged.select(
+        "symbol", "time", F.last("_close", ignorenulls=True).over(w).alias("close"), (~F.col("_has")).alias("filled")
     )

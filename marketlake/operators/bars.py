@@ -92,8 +92,13 @@ def minute_vwap(ticks: DataFrame, time_col: str = "timestamp") -> DataFrame:
 
 
 def _distinct_by_group(history: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Exact-copy removal clustered by the later grouping key: one shuffle serves both steps."""
-    return history.repartition(*group_cols).dropDuplicates(MARKET_DATA_COLUMNS)
+    """Exact-copy removal clustered by the later grouping key: one shuffle serves both steps.
+
+    The group columns are functions of the row, so adding them to the de-duplication keys changes
+    nothing but lets the hash partitioning by the group key satisfy it.
+    """
+    keys = MARKET_DATA_COLUMNS + [c for c in group_cols if c not in MARKET_DATA_COLUMNS]
+    return history.repartition(*group_cols).dropDuplicates(keys)
 
 
 def _rollup(rows: DataFrame, group_cols: list[str], count_expr: Column) -> DataFrame:
