@@ -184,3 +184,16 @@ def dropped_rows(query: StreamingQuery) -> int:
         for op in p.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+PROGRESS_SCHEMA = "batch_id long, input_rows long, dropped_late long, watermark string, duration_ms long"
+
+
+def progress_frame(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """The query's recent micro-batches: input rows, rows dropped behind the watermark, watermark."""
+    rows = []
+    for p in query.recentProgress:
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in (p.get("stateOperators") or []))
+        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped,
+                     (p.get("eventTime") or {}).get("watermark"), int((p.get("durationMs") or {}).get("triggerExecution", 0))))
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)

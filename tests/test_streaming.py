@@ -65,6 +65,8 @@ def test_tumbling_windows_emit_once_after_watermark(spark, tmp_path):
     assert keys == {("10:00", "AAA"), ("10:00", "BBB"), ("10:01", "AAA")}
     assert ("10:01", "AAA", 50.0, 10) in final
     assert jobs.dropped_rows(q) >= 0
+    progress = jobs.progress_frame(spark, q).collect()
+    assert progress and all(r["dropped_late"] >= 0 for r in progress)
 
 
 def test_sliding_windows_from_messages(spark, tmp_path):
