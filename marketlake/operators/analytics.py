@@ -37,46 +37,60 @@ def minute_returns(ticks: DataFrame) -> DataFrame:
 _GRAM_SCHEMA = "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double"
 
 
-def _gram(n_symbols: int):
-    """Per group of minutes, the pairwise co-moment sums of all symbols as dense matrix products."""
+def _gram(block: int):
+    """For one day and one pair of symbol blocks (I, J), the co-moment sums of every symbol pair
+    (a in I, b in J, a < b) over the minutes where both have a return, as matrix products."""
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fn(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        bi, bj = int(key[1]), int(key[2])
         minutes, m_idx = np.unique(pdf["time"].to_numpy(), return_inverse=True)
-        s = pdf["idx"].to_numpy().astype(np.int64)
-        x = np.zeros((len(minutes), n_symbols))
-        present = np.zeros((len(minutes), n_symbols))
-        x[m_idx, s] = pdf["ret"].to_numpy()
-        present[m_idx, s] = 1.0
-        n = present.T @ present
-        sx = x.T @ present  # sx[a, b]: sum of a's returns over minutes where b has one too
-        sxx = (x * x).T @ present
-        sxy = x.T @ x
-        a, b = np.triu_indices(n_symbols, k=1)
-        keep = n[a, b] > 0
+        idx = pdf["idx"].to_numpy().astype(np.int64)
+        ret = pdf["ret"].to_numpy()
+
+        def dense(b):
+            sel = idx // block == b
+            x = np.zeros((len(minutes), block))
+            present = np.zeros((len(minutes), block))
+            x[m_idx[sel], idx[sel] - b * block] = ret[sel]
+            present[m_idx[sel], idx[sel] - b * block] = 1.0
+            return x, present
+
+        xa, pa = dense(bi)
+        xb, pb = (xa, pa) if bi == bj else dense(bj)
+        n = pa.T @ pb
+        sa = xa.T @ pb  # sa[a, b]: sum of a's returns over minutes where b has one too
+        sb = pa.T @ xb
+        saa = (xa * xa).T @ pb
+        sbb = pa.T @ (xb * xb)
+        sab = xa.T @ xb
+        a, b = np.nonzero(n > 0)
+        ga, gb = a + bi * block, b + bj * block
+        keep = ga < gb
         a, b = a[keep], b[keep]
         return pd.DataFrame(
             {
-                "a": a.astype(np.int32),
-                "b": b.astype(np.int32),
+                "a": (a + bi * block).astype(np.int32),
+                "b": (b + bj * block).astype(np.int32),
                 "n": n[a, b].astype(np.int64),
-                "sa": sx[a, b],
-                "sb": sx[b, a],
-                "saa": sxx[a, b],
-                "sbb": sxx[b, a],
-                "sab": sxy[a, b],
+                "sa": sa[a, b],
+                "sb": sb[a, b],
+                "saa": saa[a, b],
+                "sbb": sbb[a, b],
+                "sab": sab[a, b],
             }
         )
 
     return fn
 
 
-def return_correlation(ticks: DataFrame, min_overlap: int = 30) -> DataFrame:
+def return_correlation(ticks: DataFrame, min_overlap: int = 30, symbol_block: int = 512) -> DataFrame:
     """Pearson correlation of minute returns for each symbol pair over their common minutes.
 
-    Pairs are never materialised per minute: symbols get dense indexes, each UTC day of returns is
-    turned into a minutes x symbols matrix inside one task, and the pairwise sums (counts, sums,
-    squares, cross products) come out as matrix products. Daily partial sums are then added per
-    pair. The pairwise output is inherent to the question; the work per day is one matrix product.
+    Pairs are never materialised per minute. Symbols get dense indexes and are cut into blocks of
+    ``symbol_block``; each return is copied to the (day, block I, block J) groups its block takes
+    part in, and each group becomes two minutes x block matrices whose products give the pairwise
+    counts, sums, squares and cross products. Daily partial sums are then added per pair, so task
+    memory is bounded by a day of minutes times two blocks, whatever the number of symbols.
     """
     ship_python_code()
     rets = minute_returns(ticks)
@@ -86,8 +100,15 @@ def return_correlation(ticks: DataFrame, min_overlap: int = 30) -> DataFrame:
     n_symbols = index.count()
     if n_symbols < 2:
         return rets.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, n long, corr double")
-    indexed = rets.join(index, "symbol").withColumn("_day", F.to_date("time"))
-    parts = indexed.select("_day", "time", "idx", "ret").groupBy("_day").applyInPandas(_gram(n_symbols), _GRAM_SCHEMA)
+    n_blocks = (n_symbols + symbol_block - 1) // symbol_block
+    own = F.floor(F.col("idx") / symbol_block).cast("int")
+    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    indexed = rets.join(index, "symbol").withColumn("_day", F.to_date("time")).withColumn("_own", own)
+    pairs = indexed.withColumn("_other", F.explode(others)).select(
+        "_day", "time", "idx", "ret",
+        F.least("_own", "_other").alias("_bi"), F.greatest("_own", "_other").alias("_bj"),
+    )
+    parts = pairs.groupBy("_day", "_bi", "_bj").applyInPandas(_gram(symbol_block), _GRAM_SCHEMA)
     sums = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
     n = F.col("n").cast("double")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")

@@ -50,7 +50,8 @@ def test_distinct_ticks_within_error(spark, sf001):
         assert abs(r["distinct_est"] - exact) <= (2 if exact < 100 else 0.03 * exact)
 
 
-def test_correlation_matches_pandas(spark):
+@pytest.mark.parametrize("block", [512, 2])
+def test_correlation_matches_pandas(spark, block):
     rng = np.random.default_rng(3)
     base = dt.datetime(2025, 3, 3, 14, 30)
     rows, tid = [], 0
@@ -64,7 +65,8 @@ def test_correlation_matches_pandas(spark):
             tid += 1
             rows.append((tid, base + dt.timedelta(minutes=m, seconds=5), s, float(price), 10, base))
     df = spark.createDataFrame(rows, TICKS)
-    got = {(r["symbol_a"], r["symbol_b"]): (r["n"], r["corr"]) for r in analytics.return_correlation(df).collect()}
+    # A block of two symbols splits the three symbols over two blocks and three block pairs.
+    got = {(r["symbol_a"], r["symbol_b"]): (r["n"], r["corr"]) for r in analytics.return_correlation(df, symbol_block=block).collect()}
     pdf = pd.DataFrame(rows, columns=["id", "ts", "symbol", "price", "v", "r"])
     pdf["minute"] = pdf["ts"].dt.floor("min")
     wide = pdf.pivot(index="minute", columns="symbol", values="price")
