@@ -109,25 +109,49 @@ def ema_full_history(history: DataFrame, decay: float = EMA_DECAY, block: int =
                      name: str = "ema_all") -> DataFrame:
     """Normalised EMA over all closes so far, sum(c_k r^k) / sum(r^k), k = 1 for this row.
 
-    Rows are cut into blocks of ``block`` rows. Inside a block the weighted running sum is a plain
-    running sum of c * r^-j (j = place in the block), rescaled by r^j, which cannot overflow for a
-    block of 512. Each block starts from the previous block's closing value; contributions from
-    two blocks back weigh below r^block and are dropped. The denominator has the closed form
+    Each symbol's sequence is cut into blocks of ``block`` rows (j = place in the block). For a row
+    in block b the weighted sum is r^j times the running sum of c * r^-j over b's earlier rows,
+    plus r^block times the same sum over all of block b - 1; blocks further back weigh below
+    r^block (about 6e-23) and are dropped. r^-j stays finite because j < 512.
+
+    Running sums run inside the (symbol, date) partitions of the numbering step. The parts of a
+    block that lie in earlier dates, and the previous block's total, come from a small table of
+    per-(symbol, date, block) sums, grouped per (symbol, date) so that it joins on the same keys as
+    the partitioning: the rows are shuffled once. The denominator has the closed form
     r (1 - r^i) / (1 - r) over i rows.
     """
     r = float(decay)
     seqd = sequence_history(history)
-    b = seqd.withColumn("_sb", F.expr(f"{sq.SEQ} div {block}")).withColumn("_j", F.expr(f"{sq.SEQ} % {block}"))
-    c = F.coalesce(F.col("close"), F.lit(0.0))
-    w = Window.partitionBy(*KEYS, "_sb").orderBy(sq.SEQ).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_p", F.sum(c * F.pow(F.lit(r), -F.col("_j"))).over(w) * F.pow(F.lit(r), F.col("_j")))
-    # Closing value of each block (its weighted sum at the last place), one row per block.
-    ends = seqd.withColumn("_sb", F.expr(f"{sq.SEQ} div {block}") + 1).groupBy(*KEYS, "_sb").agg(
-        F.sum(c * F.pow(F.lit(r), F.lit(block - 1) - F.expr(f"{sq.SEQ} % {block}"))).alias("_carry")
+    j = F.expr(f"{sq.SEQ} % {block}")
+    b = seqd.withColumn("_sb", F.expr(f"{sq.SEQ} div {block}")).withColumn("_j", j)
+    b = b.withColumn("_v", F.coalesce(F.col("close"), F.lit(0.0)) * F.pow(F.lit(r), -F.col("_j")))
+    w = Window.partitionBy(*KEYS, sq.BUCKET, "_sb").orderBy(sq.SEQ).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_s", F.sum("_v").over(w))
+    # Per (symbol, date, block): its sum of c * r^-j and the first non-null close position.
+    parts = b.groupBy(*KEYS, sq.BUCKET, "_sb").agg(
+        F.sum("_v").alias("_t"), F.min(F.when(F.col("close").isNotNull(), F.col(sq.SEQ))).alias("_first_nn")
     )
-    firsts = seqd.where(F.col("close").isNotNull()).groupBy(*KEYS).agg(F.min(sq.SEQ).alias("_first"))
-    out = b.join(ends, [*KEYS, "_sb"], "left").join(firsts, KEYS, "left")
-    full = F.col("_p") + F.coalesce(F.col("_carry"), F.lit(0.0)) * F.pow(F.lit(r), F.col("_j") + 1)
+    # One chain of windows over the small table: the block's sum over earlier dates, the previous
+    # block's total (blocks are consecutive because the sequence is dense), the first non-null.
+    by_block = Window.partitionBy(*KEYS, "_sb")
+    by_key = Window.partitionBy(*KEYS).orderBy("_sb", sq.BUCKET)
+    parts = (
+        parts.withColumn("_earlier", F.coalesce(
+            F.sum("_t").over(by_block.orderBy(sq.BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+        .withColumn("_block_total", F.sum("_t").over(by_block))
+        .withColumn("_opens", F.lag("_sb").over(by_key).isNull() | (F.lag("_sb").over(by_key) != F.col("_sb")))
+        .withColumn("_prev_at_open", F.when(F.col("_opens"), F.lag("_block_total").over(by_key)))
+        .withColumn("_prev", F.coalesce(F.first("_prev_at_open", ignorenulls=True).over(
+            by_block.orderBy(sq.BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(0.0)))
+        .withColumn("_first", F.min("_first_nn").over(Window.partitionBy(*KEYS)))
+    )
+    carries = parts.groupBy(*KEYS, sq.BUCKET).agg(
+        F.map_from_entries(F.collect_list(F.struct("_sb", F.struct("_earlier", "_prev")))).alias("_carry"),
+        F.first("_first").alias("_first"),
+    )
+    out = b.join(carries, [*KEYS, sq.BUCKET], "inner")
+    c = F.col("_carry")[F.col("_sb")]
+    full = F.pow(F.lit(r), F.col("_j")) * (F.col("_s") + c["_earlier"] + F.lit(r ** block) * c["_prev"])
     value = full * (1.0 - r) / (F.lit(1.0) - F.pow(F.lit(r), F.col(sq.SEQ) + 1))
     out = out.withColumn(name, F.when(F.col(sq.SEQ) >= F.col("_first"), value))
     return out.select("time", "symbol", "close", name)
