@@ -173,15 +173,16 @@ def session_gap_fill(history: DataFrame, zone: str = "America/New_York") -> Data
     """Every minute from a symbol's first to last regular-session bar of each day, with the close
     carried forward and ``filled`` marking minutes without a bar.
 
-    Rows are hash-partitioned once by (symbol, trading date); the per-minute reduction, the day's
-    minute spine, their merge and the forward fill all run inside those partitions.
+    Bars are first reduced to one row per (symbol, minute) with a partial aggregation (copies are
+    collapsed in every task before the shuffle); those rows are then partitioned once by (symbol,
+    trading date), and the day's minute spine, the merge and the forward fill run inside those
+    partitions, which hold at most one row per minute of the day.
     """
     h = history.where(regular_hours("time", zone)).withColumn("trade_date", local_date("time", zone))
-    h = h.repartition("symbol", "trade_date")
     minute = F.date_trunc("minute", "time")
     per_min = h.groupBy("symbol", "trade_date", minute.alias("time")).agg(
         F.max("close").alias("_close"), F.lit(True).alias("_has")
-    )
+    ).repartition("symbol", "trade_date")
     spine = per_min.groupBy("symbol", "trade_date").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
     spine = spine.select(
         "symbol", "trade_date", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("time"),

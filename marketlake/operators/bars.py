@@ -3,8 +3,8 @@
 All are grouped aggregations with map-side partial aggregation, so a busy symbol is pre-reduced
 in every task before the shuffle; windows are epoch-aligned and half-open, and empty windows
 give no row. Where a result needs the distinct rows of a table first, the data is hash
-partitioned once by the output key, which satisfies both the de-duplication and the grouping
-without a second shuffle.
+de-duplicated first (a partial aggregation, so even a row stored millions of times is reduced in
+each task before the shuffle) and then grouped.
 """
 
 from __future__ import annotations
@@ -92,13 +92,11 @@ def minute_vwap(ticks: DataFrame, time_col: str = "timestamp") -> DataFrame:
 
 
 def _distinct_by_group(history: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Exact-copy removal clustered by the later grouping key: one shuffle serves both steps.
-
-    The group columns are functions of the row, so adding them to the de-duplication keys changes
-    nothing but lets the hash partitioning by the group key satisfy it.
-    """
+    """Exact copies collapsed before grouping. The de-duplication is a partial aggregation, so
+    copies are reduced inside every task before any shuffle; the group columns are functions of
+    the row and do not change what is distinct."""
     keys = MARKET_DATA_COLUMNS + [c for c in group_cols if c not in MARKET_DATA_COLUMNS]
-    return history.repartition(*group_cols).dropDuplicates(keys)
+    return history.dropDuplicates(keys)
 
 
 def _rollup(rows: DataFrame, group_cols: list[str], count_expr: Column) -> DataFrame:

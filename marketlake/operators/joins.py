@@ -14,10 +14,11 @@ def as_of_tick_bar(ticks: DataFrame, history: DataFrame, bar_length: str = "1 mi
     """Attach to every tick the latest bar of its symbol that had completed by the tick's time.
 
     A bar counts from ``time + bar_length`` on. Instead of joining every tick to every bar of its
-    symbol, ticks and bars are merged into one time line per (symbol, UTC day) and each tick takes
+    symbol, ticks and bars are merged into one time line per (symbol, minute) and each tick takes
     the last bar seen so far; bars are sorted before ticks at equal times, and among bars at one
-    time the last in value order wins. A small per-(symbol, day) table of each day's last bar
-    carries the latest bar into days that start without one.
+    time the last in value order wins. A per-(symbol, minute) table of each minute's last bar
+    (one row per bar minute, far smaller than the ticks) carries the latest bar into minutes that
+    start without one. Minute partitions keep a busy symbol's ticks spread over many tasks.
     """
     length = F.expr(f"INTERVAL {bar_length}")
     t = ticks.where(F.col("timestamp").isNotNull() & F.col("symbol").isNotNull())
@@ -38,19 +39,19 @@ def as_of_tick_bar(ticks: DataFrame, history: DataFrame, bar_length: str = "1 mi
         "timestamp",
         "price",
     )
-    line = tick_rows.unionByName(bars, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    line = tick_rows.unionByName(bars, allowMissingColumns=True).withColumn("_minute", F.date_trunc("minute", "_at"))
     order = [F.col("_at"), F.col("_kind")] + [F.col(f"_o_{c}").asc_nulls_first() for c in BAR_TIE_ORDER]
-    w = Window.partitionBy("symbol", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("symbol", "_minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     line = line.withColumn("_seen", F.last("_bar", ignorenulls=True).over(w))
-    day_last = bars.withColumn("_day", F.to_date("_at")).groupBy("symbol", "_day").agg(
+    minute_last = bars.withColumn("_minute", F.date_trunc("minute", "_at")).groupBy("symbol", "_minute").agg(
         F.max_by("_bar", F.struct(*[F.col("_at")] + [F.col(f"_o_{c}") for c in BAR_TIE_ORDER])).alias("_last")
     )
-    # One row per (symbol, day) with ticks or bars; each takes the last bar of earlier days.
-    tick_days = line.where(F.col("_kind") == 1).select("symbol", "_day", F.lit(None).cast(day_last.schema["_last"].dataType).alias("_last"))
-    days = day_last.unionByName(tick_days).groupBy("symbol", "_day").agg(F.max_by("_last", F.col("_last").isNotNull()).alias("_last"))
-    before = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry_all = days.select("symbol", "_day", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    out = line.where(F.col("_kind") == 1).join(carry_all, ["symbol", "_day"], "left")
+    # One row per (symbol, minute) with ticks or bars; each takes the last bar of earlier minutes.
+    tick_minutes = line.where(F.col("_kind") == 1).select("symbol", "_minute", F.lit(None).cast(minute_last.schema["_last"].dataType).alias("_last"))
+    minutes = minute_last.unionByName(tick_minutes).groupBy("symbol", "_minute").agg(F.max_by("_last", F.col("_last").isNotNull()).alias("_last"))
+    before = Window.partitionBy("symbol").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    carry_all = minutes.select("symbol", "_minute", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    out = line.where(F.col("_kind") == 1).join(carry_all, ["symbol", "_minute"], "left")
     bar = F.coalesce(F.col("_seen"), F.col("_carry"))
     return out.select("tick_id", "symbol", "timestamp", "price", bar["bar_time"].alias("bar_time"), bar["bar_close"].alias("bar_close"))
 
