@@ -15,25 +15,95 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import EMA_DECAY
 from marketlake.functions.ordering import HISTORY_ORDER, ascending
-from marketlake.functions.timefuncs import utc_date
 from marketlake.operators import sequencing as sq
 
 KEYS = ["symbol"]
 EMA_FULL_BLOCK = 512  # r ** 512 is about 6e-23: older blocks are below the 1e-20 cut-off
 
 
+# Rows a (symbol, bucket) partition may hold before it is split further.
+BUCKET_ROWS = 2_000_000
+
+
+def _order_key(c: str) -> Column:
+    """A monotone, float-free stand-in for an order column (doubles become clamped decimals).
+
+    Distinct prices that agree to 18 decimal places share a value; that only coarsens a bucket,
+    it never reorders rows.
+    """
+    col = F.col(c)
+    if c in ("open", "high", "low", "close"):
+        return F.least(F.greatest(col, F.lit(-1e19)), F.lit(1e19)).cast("decimal(38,18)")
+    return col
+
+
+def history_buckets(history: DataFrame, keys=KEYS, max_rows: int | None = None) -> DataFrame:
+    """Add ``_bkt``: an order-compatible bucket that keeps every partition below ``max_rows``.
+
+    Normally the bucket is the UTC date. A (symbol, date) holding more rows is split by minute; a
+    (symbol, minute) holding more still is split by the row's values, and a group of identical
+    copies holding more is split by a salt (copies have no order among themselves). Bucket
+    values are structs ordered like the rows, so numbering per bucket and prefix sums over
+    buckets stay exact. The tables of hot days, minutes and copy groups have at most
+    rows / max_rows entries each, a proven bound, so they are broadcast; when no day is hot
+    (checked with a one-row probe) the finer levels are not computed at all.
+    """
+    limit = int(max_rows or BUCKET_ROWS)
+    day, minute = F.to_date("time"), F.date_trunc("minute", "time")
+    values = F.struct(*[_order_key(c).alias(c) for c in HISTORY_ORDER])
+    none = {
+        "m": F.lit(None).cast("timestamp"),
+        "v": F.lit(None).cast(history.select(values.alias("v")).schema["v"].dataType),
+        "s": F.lit(None).cast("long"),
+    }
+
+    def bucket(d, m=None, v=None, s=None):
+        return F.struct(d.alias("d"), (m if m is not None else none["m"]).alias("m"),
+                        (v if v is not None else none["v"]).alias("v"), (s if s is not None else none["s"]).alias("s"))
+
+    hot_days = (
+        history.groupBy(*keys, day.alias("_hd")).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > limit).select(*keys, "_hd", F.lit(True).alias("_hot_day"))
+    )
+    if hot_days.limit(1).count() == 0:
+        return history.withColumn("_bkt", bucket(day))
+    h = history.withColumn("_hd", day).withColumn("_hm", minute).join(F.broadcast(hot_days), [*keys, "_hd"], "left")
+    hot_minutes = (
+        h.where(F.col("_hot_day")).groupBy(*keys, "_hm").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > limit).select(*keys, "_hm", F.lit(True).alias("_hot_min"))
+    )
+    h = h.join(F.broadcast(hot_minutes), [*keys, "_hm"], "left").withColumn("_v", values)
+    copies = (
+        h.where(F.col("_hot_min")).groupBy(*keys, "_hm", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(F.struct(*HISTORY_ORDER)).alias("_k"))
+        .where((F.col("_n") > limit) & (F.col("_k") == 1))
+        .select(*keys, "_hm", "_v", F.ceil(F.col("_n") / limit).cast("long").alias("_salts"))
+    )
+    h = h.join(F.broadcast(copies), [*keys, "_hm", "_v"], "left")
+    b = bucket(
+        F.col("_hd"),
+        F.when(F.col("_hot_day"), F.col("_hm")),
+        F.when(F.col("_hot_min"), F.col("_v")),
+        F.when(F.col("_salts").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.col("_salts"))),
+    )
+    return h.withColumn("_bkt", b).drop("_hd", "_hm", "_v", "_hot_day", "_hot_min", "_salts")
+
+
 def sequence_history(history: DataFrame, with_total: bool = False, keys=KEYS) -> DataFrame:
-    """Number each symbol's rows 0, 1, ... in history order (column ``_seq``), per UTC-date bucket."""
-    return sq.number_rows(history, keys, ascending(HISTORY_ORDER), utc_date("time"), with_total=with_total)
+    """Number each symbol's rows 0, 1, ... in history order (column ``_seq``), per bucket."""
+    h = history_buckets(history, keys)
+    out = sq.number_rows(h, keys, ascending(HISTORY_ORDER), F.col("_bkt"), with_total=with_total)
+    return out.drop("_bkt")
 
 
 def trailing_frame(history: DataFrame, lookback: int, keys=KEYS, with_total: bool = False):
-    """Sequence ``history`` and add each (symbol, date)'s ``lookback`` predecessors as context.
+    """Sequence ``history`` and add each bucket's ``lookback`` predecessors as context.
 
     Returns the frame and its window; evaluate frame columns, then call ``finish``.
     """
-    df = sq.with_lookback(history, keys, ascending(HISTORY_ORDER), utc_date("time"), lookback, with_total=with_total)
-    return df, sq.bucket_window(keys)
+    h = history_buckets(history, keys)
+    df = sq.with_lookback(h, keys, ascending(HISTORY_ORDER), F.col("_bkt"), lookback, with_total=with_total)
+    return df.drop("_bkt"), sq.bucket_window(keys)
 
 
 def finish(df: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ def _match(left: DataFrame, right: DataFrame, pairs, null_safe: bool) -> Column:
 def _offsets(df: DataFrame, keys, with_total: bool, lookback: int) -> DataFrame:
     """Per (key, bucket): row count, offset of its first row, optional key total, and the next
     ``lookback`` buckets with their offsets (the buckets that may need this bucket's tail)."""
+    # A partial aggregation over the key and bucket columns only: each task ships one count per
+    # bucket it holds, whatever the number of rows.
     counts = df.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*keys)
     ordered = by_key.orderBy(BUCKET)
