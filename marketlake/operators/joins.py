@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.timefuncs import hhmm_minutes, in_session
 
 BAR_TIE_ORDER = ["close", "open", "high", "low", "volume", "additional_data"]
+# Ticks a (symbol, minute) partition may hold before its ticks are spread over salts.
+HOT_ROWS = 2_000_000
 
 
 def as_of_tick_bar(ticks: DataFrame, history: DataFrame, bar_length: str = "1 minute") -> DataFrame:
@@ -18,7 +20,10 @@ def as_of_tick_bar(ticks: DataFrame, history: DataFrame, bar_length: str = "1 mi
     the last bar seen so far; bars are sorted before ticks at equal times, and among bars at one
     time the last in value order wins. A per-(symbol, minute) table of each minute's last bar
     (one row per bar minute, far smaller than the ticks) carries the latest bar into minutes that
-    start without one. Minute partitions keep a busy symbol's ticks spread over many tasks.
+    start without one. Minute partitions keep a busy symbol's ticks spread over many tasks; a
+    minute holding more than ``HOT_ROWS`` ticks is split further: its ticks are spread over salts
+    and its few bar rows are copied to every salt, so each salt still sees every bar. The table of
+    such minutes has at most ticks / HOT_ROWS rows and is broadcast.
     """
     length = F.expr(f"INTERVAL {bar_length}")
     t = ticks.where(F.col("timestamp").isNotNull() & F.col("symbol").isNotNull())
@@ -40,8 +45,22 @@ def as_of_tick_bar(ticks: DataFrame, history: DataFrame, bar_length: str = "1 mi
         "price",
     )
     line = tick_rows.unionByName(bars, allowMissingColumns=True).withColumn("_minute", F.date_trunc("minute", "_at"))
+    hot = (
+        t.groupBy("symbol", F.date_trunc("minute", "timestamp").alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > HOT_ROWS).select("symbol", "_minute", F.ceil(F.col("_n") / HOT_ROWS).cast("int").alias("_salts"))
+    )
+    if hot.limit(1).count() > 0:
+        line = line.join(F.broadcast(hot), ["symbol", "_minute"], "left")
+        salts = (
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+            .when(F.col("_kind") == 1, F.array(F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")))
+            .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+        )
+        line = line.withColumn("_salt", F.explode(salts)).drop("_salts")
+    else:
+        line = line.withColumn("_salt", F.lit(0))
     order = [F.col("_at"), F.col("_kind")] + [F.col(f"_o_{c}").asc_nulls_first() for c in BAR_TIE_ORDER]
-    w = Window.partitionBy("symbol", "_minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("symbol", "_minute", "_salt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     line = line.withColumn("_seen", F.last("_bar", ignorenulls=True).over(w))
     minute_last = bars.withColumn("_minute", F.date_trunc("minute", "_at")).groupBy("symbol", "_minute").agg(
         F.max_by("_bar", F.struct(*[F.col("_at")] + [F.col(f"_o_{c}") for c in BAR_TIE_ORDER])).alias("_last")

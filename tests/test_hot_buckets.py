@@ -55,3 +55,12 @@ def test_full_history_ema_and_rsi_band_unchanged(spark, sf001, monkeypatch):
     assert [r[:2] + (r[3],) for r in split_band] == [r[:2] + (r[3],) for r in base_band]
     for a, b in zip(base_band, split_band):
         assert a[2] == pytest.approx(b[2], abs=1e-6)
+
+
+def test_as_of_join_with_salted_minutes(spark, odd, monkeypatch):
+    from marketlake.operators import joins
+    from marketlake.plans import ticks
+
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    ok, msg = compare(ticks.as_of_tick_bar(spark, odd), duck(odd), ticks.AS_OF_TICK_BAR_SQL)
+    assert ok, msg
