@@ -93,19 +93,58 @@ def instrument_session_filter(ticks: DataFrame, instruments: DataFrame) -> DataF
     return j.where(keep).select("tick_id", "timestamp", "symbol", "price", "volume", "received_at")
 
 
-def late_ticks(ticks: DataFrame, delay_seconds: int = 5, window: str = "1 minute", bucket_seconds: int = 10) -> DataFrame:
+def _arrival_buckets(ticks: DataFrame, bucket_seconds: int, limit: int) -> DataFrame:
+    """Add ``_b`` (an arrival bucket ordered like received_at) and ``_salt``.
+
+    Buckets are ``bucket_seconds`` wide; one holding more than ``limit`` rows is split by
+    millisecond, a millisecond holding more by exact arrival instant, and an instant holding more
+    is spread over salts. Ticks of one instant are never "earlier" than each other, so salting
+    them changes no result. Each table of busy buckets has at most rows / limit entries and is
+    broadcast; levels with nothing busy are skipped after a one-row probe.
+    """
+    us = F.unix_micros("received_at")
+    coarse = F.floor(us / F.lit(bucket_seconds * 1_000_000))
+    t = ticks.withColumn("_us", us).withColumn("_b0", coarse).withColumn("_b1", F.floor(us / F.lit(1000)))
+
+    def hot(df, key, flag):
+        return (
+            df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+            .select(key, F.lit(True).alias(flag), F.ceil(F.col("_n") / limit).cast("long").alias(f"{flag}_n"))
+        )
+
+    none_l = F.lit(None).cast("long")
+    hot0 = hot(t, "_b0", "_h0")
+    if hot0.limit(1).count() == 0:
+        return t.withColumn("_b", F.struct(F.col("_b0").alias("c"), none_l.alias("m"), none_l.alias("u"))).withColumn(
+            "_salt", F.lit(0).cast("long"))
+    t = t.join(F.broadcast(hot0), "_b0", "left")
+    hot1 = hot(t.where(F.col("_h0")), "_b1", "_h1")
+    t = t.join(F.broadcast(hot1), "_b1", "left")
+    hot2 = hot(t.where(F.col("_h1")), "_us", "_h2")
+    t = t.join(F.broadcast(hot2), "_us", "left")
+    b = F.struct(
+        F.col("_b0").alias("c"),
+        F.when(F.col("_h0"), F.col("_b1")).alias("m"),
+        F.when(F.col("_h1"), F.col("_us")).alias("u"),
+    )
+    salt = F.when(F.col("_h2"), F.pmod(F.monotonically_increasing_id(), F.col("_h2_n"))).otherwise(F.lit(0)).cast("long")
+    return t.withColumn("_b", b).withColumn("_salt", salt)
+
+
+def late_ticks(ticks: DataFrame, delay_seconds: int = 5, window: str = "1 minute", bucket_seconds: int = 10,
+               max_rows: int | None = None) -> DataFrame:
     """Ticks whose one-minute window had already closed under the watermark when they arrived.
 
     The watermark seen by a tick is W - delay, W being the greatest event time among ticks
-    received strictly earlier. The running maximum over arrival order is computed in arrival
-    buckets of ``bucket_seconds``: inside a bucket with a window over arrival time, across buckets
-    from a small table of per-bucket maxima.
+    received strictly earlier. The running maximum over arrival order is computed per arrival
+    bucket: inside a bucket with a window over arrival time, across buckets from a small table of
+    per-bucket maxima. Busy buckets are split finer (see ``_arrival_buckets``).
     """
-    us = F.unix_micros("received_at")
-    t = ticks.withColumn("_ra", us).withColumn("_b", F.floor(F.col("_ra") / F.lit(bucket_seconds * 1_000_000)))
-    inner = Window.partitionBy("_b").orderBy("_ra").rangeBetween(Window.unboundedPreceding, -1)
+    t = _arrival_buckets(ticks, bucket_seconds, int(max_rows or HOT_ROWS))
+    inner = Window.partitionBy("_b", "_salt").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("_w_in", F.max("timestamp").over(inner))
     per_bucket = t.groupBy("_b").agg(F.max("timestamp").alias("_bmax"))
+    # One row per arrival bucket, ordered globally: small, so a single ordered window is fine.
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_w_prev"))
     t = t.join(prior, "_b", "left")

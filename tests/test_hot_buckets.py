@@ -64,3 +64,13 @@ def test_as_of_join_with_salted_minutes(spark, odd, monkeypatch):
     monkeypatch.setattr(joins, "HOT_ROWS", 1)
     ok, msg = compare(ticks.as_of_tick_bar(spark, odd), duck(odd), ticks.AS_OF_TICK_BAR_SQL)
     assert ok, msg
+
+
+@pytest.mark.parametrize("limit", [1, 50])
+def test_late_ticks_with_split_arrival_buckets(spark, odd, monkeypatch, limit):
+    from marketlake.operators import joins
+    from marketlake.plans import ticks
+
+    monkeypatch.setattr(joins, "HOT_ROWS", limit)
+    ok, msg = compare(ticks.late_ticks(spark, odd), duck(odd), ticks.LATE_TICKS_SQL)
+    assert ok, msg
