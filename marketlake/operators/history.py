@@ -94,9 +94,9 @@ def vendor_bars_as_history(bars: DataFrame, extras=None) -> DataFrame:
 def backfill_rows(vendor_bars: DataFrame, history: DataFrame, vendor: str = "kestrel") -> DataFrame:
     """Latest bars of ``vendor`` whose (symbol, minute) the history lacks, in history schema."""
     src = latest_vendor_bars(vendor_bars.where(F.col("vendor") == vendor), keys=("symbol", "timestamp"))
-    missing = src.join(
-        history.select("symbol", F.col("time").alias("timestamp")), ["symbol", "timestamp"], "left_anti"
-    )
+    # Distinct keys first: copies in history collapse inside each task before the join's shuffle.
+    have = history.select("symbol", F.col("time").alias("timestamp")).distinct()
+    missing = src.join(have, ["symbol", "timestamp"], "left_anti")
     return vendor_bars_as_history(missing)
 
 
