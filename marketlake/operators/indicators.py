@@ -170,9 +170,11 @@ def sma_expanding(history: DataFrame, name: str = "sma_all") -> DataFrame:
     return out.select("time", "symbol", "close", name)
 
 
-def ema(history: DataFrame, n: int = 20, decay: float = EMA_DECAY, name: str = "ema_20") -> DataFrame:
+def ema(history: DataFrame, n: int = 20, decay: float = EMA_DECAY, name: str = "ema_20",
+        skip_nulls: bool = False) -> DataFrame:
+    """Normalised EMA of the latest ``n`` closes; ``skip_nulls`` drops NULL closes' weights."""
     df, w = trailing_frame(history, n - 1)
-    return finish(df.withColumn(name, ema_col(w, n, decay))).select("time", "symbol", "close", name)
+    return finish(df.withColumn(name, ema_col(w, n, decay, skip_nulls=skip_nulls))).select("time", "symbol", "close", name)
 
 
 def ema_full_history(history: DataFrame, decay: float = EMA_DECAY, block: int = EMA_FULL_BLOCK,

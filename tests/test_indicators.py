@@ -75,10 +75,9 @@ def test_known_values(spark):
         assert [r6(r["rsi_14"]) for r in rows] == rsis
 
 
-def test_ema_skip_nulls():
-    # Pure column algebra check of the skip_nulls denominator on the D series: 10, NULL, 12.
-    r = 1 - 0.0952380952
-    assert round((12 * r + 10 * r**3) / (r + r**3), 6) == 11.099751
+def test_ema_skip_nulls(spark):
+    out = ind.ema(bars(spark, {"D": [10, None, 12]}), skip_nulls=True).orderBy("time").collect()
+    assert [r6(r["ema_20"]) for r in out] == [10.0, 10.0, 11.099751]
 
 
 def test_full_history_ema_matches_pandas(spark):
