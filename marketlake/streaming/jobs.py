@@ -107,9 +107,9 @@ def tick_dedup_query(ticks: DataFrame, sink_path: str, checkpoint: str, delay: s
 class HistoryIngest:
     """``foreachBatch`` body that validates bar messages and stores them.
 
-    Per micro-batch: accepted records go to the history folder and rejects (with message id,
-    raw text and reason) to the quarantine folder; one metrics row records messages read, rows
-    stored, rows rejected and the store duration. Every output is written beneath a partition
+    Per micro-batch: accepted records go to the history folder (partitioned by date, then batch),
+    rejects (with message id, raw text and reason) to the quarantine folder, and one metrics row
+    records messages read, rows stored, rows rejected and the store duration. Every output is written beneath a partition
     named for the batch id with a dynamic overwrite, so a batch replayed after a failure replaces
     its own earlier output instead of adding to it; the offsets are committed by the checkpoint
     only after this function returns.
@@ -142,7 +142,7 @@ class HistoryIngest:
         try:
             good = records.accepted_history(classified).withColumn("date", F.to_date("time"))
             good = good.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._write(good.hint("rebalance", "date"), self.history_path, ["batch_id", "date"])
+            self._write(good.hint("rebalance", "date"), self.history_path, ["date", "batch_id"])
             bad = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "position", "reason",
                 F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
