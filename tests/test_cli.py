@@ -12,3 +12,11 @@ def test_runs_a_job(spark, sf0001, tmp_path):
     out = str(tmp_path / "daily")
     assert main(["daily_bars", sf0001, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_sql_query_with_parameters(spark, sf0001):
+    from marketlake.plans import maintenance
+
+    q = "SELECT symbol, count(*) AS n FROM market_data WHERE symbol = :s GROUP BY symbol"
+    rows = maintenance.sql_query(spark, sf0001, q, args={"s": "KVX"}).collect()
+    assert [r["symbol"] for r in rows] == ["KVX"] and rows[0]["n"] > 0
