@@ -17,6 +17,9 @@ def test_runs_a_job(spark, sf0001, tmp_path):
 def test_sql_query_with_parameters(spark, sf0001):
     from marketlake.plans import maintenance
 
+    from marketlake.sources.tables import read_table
+
+    sym = read_table(spark, sf0001, "market_snapshot").select("symbol").first()[0]
     q = "SELECT symbol, count(*) AS n FROM market_data WHERE symbol = :s GROUP BY symbol"
-    rows = maintenance.sql_query(spark, sf0001, q, args={"s": "KVX"}).collect()
-    assert [r["symbol"] for r in rows] == ["KVX"] and rows[0]["n"] > 0
+    rows = maintenance.sql_query(spark, sf0001, q, args={"s": sym}).collect()
+    assert [r["symbol"] for r in rows] == [sym] and rows[0]["n"] > 0
