@@ -3,9 +3,10 @@
 Each symbol's rows are taken in the fixed order of ``functions.ordering.HISTORY_ORDER`` (time,
 then the row's values, NULLs first), and every indicator is a function of a row and the rows
 before it. Bounded look-backs (moving averages, lags, RSI sums) are window frames evaluated in
-(symbol, UTC date) partitions with the rows just before each day copied in as context
-(``operators.sequencing``); unbounded ones (expanding mean, full-history EMA) run per bucket or
-block and carry a small per-bucket summary forward. No step holds a whole symbol in one task.
+(symbol, bucket) partitions, buckets being UTC days split further when busy (``history_buckets``),
+with the rows just before each bucket copied in as context (``operators.sequencing``); unbounded
+ones (expanding mean, full-history EMA) carry a small per-bucket summary forward. No step holds a
+whole symbol, a whole busy day or a whole group of copies in one task.
 """
 
 from __future__ import annotations
