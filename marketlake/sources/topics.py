@@ -31,7 +31,7 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 def read_messages(spark: SparkSession, path_or_topic: str, fmt: str = "parquet", streaming: bool = False,
                   options=None, starting: str = "earliest") -> DataFrame:
     """Read a bar topic. Kafka reads start from ``starting`` ("earliest" replays the topic);
-    folder topics hold the message columns and are read with their declared schema."""
+    folder topics hold the message columns (Parquet, JSON) or one message per line (text)."""
     pin_utc(spark)
     opts = dict(options or {})
     if fmt == "kafka":
@@ -39,6 +39,19 @@ def read_messages(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
         opts.setdefault("startingOffsets", starting)
         reader = spark.readStream if streaming else spark.read
         return _from_kafka(reader.format("kafka").options(**opts).load())
+    if fmt == "text":
+        # One message per line; the file and the row's unique position in this read identify it.
+        reader = (spark.readStream if streaming else spark.read).options(**opts)
+        raw = reader.text(path_or_topic).select(
+            "value", F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_modification_time").alias("published_at"),
+        )
+        return raw.select(
+            F.xxhash64("_file", F.monotonically_increasing_id()).alias("msg_id"),
+            F.lit(path_or_topic).alias("topic"), F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("long").alias("offset"), F.lit(None).cast("string").alias("key"),
+            "value", "published_at",
+        )
     reader = (spark.readStream if streaming else spark.read).schema(BAR_MESSAGES).options(**opts)
     return reader.format(fmt).load(path_or_topic)
 

@@ -31,3 +31,16 @@ def test_published_fetches_round_trip(spark, sf001):
                *[clean(r[k]) for k in ["open", "high", "low", "close", "volume"]])
         want[row] = want.get(row, 0) + 1
     assert got == want
+
+
+def test_text_topic_round_trip(spark, sf001, tmp_path):
+    from marketlake.operators import records
+    from marketlake.sources import topics, vendors
+
+    msgs = vendors.fetch_messages(read_table(spark, sf001, "vendor_bars"))
+    topics.publish(msgs, str(tmp_path / "topic"), fmt="text")
+    back = topics.read_messages(spark, str(tmp_path / "topic"), fmt="text")
+    assert back.count() == msgs.count()
+    assert back.select("msg_id").distinct().count() == back.count()
+    decoded = records.decode_bars(back).count()
+    assert decoded == read_table(spark, sf001, "vendor_bars").count()
