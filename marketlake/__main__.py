@@ -1,10 +1,14 @@
-"""Run one job from the command line and write its result.
+"""Run one job from the command line and write its result, or start a stream.
 
     python -m marketlake rsi /data/tables /data/out/rsi
     spark-submit --py-files marketlake.zip marketlake/__main__.py daily_bars /data/tables /data/out/daily
+    python -m marketlake stream tumbling_stats /landing/ticks /out/stats /checkpoints/stats
 
 Jobs are the ``(spark, data_dir)`` functions of ``marketlake.plans``; ``--list`` shows them. The
-result is written as Parquet (or ``--format``), overwriting the output folder.
+result is written as Parquet (or ``--format``), overwriting the output folder. Streams read a
+folder of Parquet files (or ``--source-format kafka`` with ``--option key=value``), write to the
+sink folder and keep their progress in the checkpoint folder; ``--available-now`` processes what
+is there and stops, otherwise the stream runs until stopped.
 """
 
 from __future__ import annotations
@@ -30,7 +34,48 @@ def jobs() -> dict:
     return out
 
 
+STREAMS = ("tumbling_stats", "sliding_stats", "tick_bars", "tick_dedup", "history_ingest")
+
+
+def stream(argv) -> int:
+    from marketlake.sources import topics
+    from marketlake.streaming import jobs as streaming
+
+    parser = argparse.ArgumentParser(prog="marketlake stream", description="Start a market-data stream.")
+    parser.add_argument("job", choices=STREAMS)
+    parser.add_argument("source", help="folder of messages/ticks, or a Kafka topic")
+    parser.add_argument("sink", help="output folder (history_ingest: base folder for history, quarantine, metrics)")
+    parser.add_argument("checkpoint", help="checkpoint folder of this stream")
+    parser.add_argument("--source-format", default="parquet")
+    parser.add_argument("--option", action="append", default=[], help="source option key=value (repeatable)")
+    parser.add_argument("--available-now", action="store_true")
+    args = parser.parse_args(argv)
+    opts = dict(o.split("=", 1) for o in args.option)
+    spark = SparkSession.builder.appName(f"marketlake-stream-{args.job}").getOrCreate()
+    common = {"available_now": args.available_now}
+    if args.job in ("tumbling_stats", "tick_bars", "tick_dedup"):
+        src = topics.read_ticks(spark, args.source, fmt=args.source_format, streaming=True, options=opts)
+    else:
+        src = topics.read_messages(spark, args.source, fmt=args.source_format, streaming=True, options=opts)
+    if args.job == "tumbling_stats":
+        q = streaming.tumbling_stats_query(src, args.sink, args.checkpoint, **common)
+    elif args.job == "sliding_stats":
+        q = streaming.sliding_stats_query(src, args.sink, args.checkpoint, **common)
+    elif args.job == "tick_bars":
+        q = streaming.tick_bars_query(src, args.sink, args.checkpoint, **common)
+    elif args.job == "tick_dedup":
+        q = streaming.tick_dedup_query(src, args.sink, args.checkpoint, **common)
+    else:
+        q = streaming.history_ingest_query(src, f"{args.sink}/history", f"{args.sink}/quarantine",
+                                           f"{args.sink}/metrics", args.checkpoint, **common)
+    q.awaitTermination()
+    return 0
+
+
 def main(argv=None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["stream"]:
+        return stream(argv[1:])
     parser = argparse.ArgumentParser(prog="marketlake", description="Run a market-data job on Spark.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
