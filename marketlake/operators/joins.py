@@ -137,16 +137,25 @@ def late_ticks(ticks: DataFrame, delay_seconds: int = 5, window: str = "1 minute
 
     The watermark seen by a tick is W - delay, W being the greatest event time among ticks
     received strictly earlier. The running maximum over arrival order is computed per arrival
-    bucket: inside a bucket with a window over arrival time, across buckets from a small table of
-    per-bucket maxima. Busy buckets are split finer (see ``_arrival_buckets``).
+    bucket: inside a bucket with a window over arrival time, across buckets from a table of
+    per-bucket maxima (itself prefixed per day, then across days). Busy buckets are split finer
+    (see ``_arrival_buckets``).
     """
     t = _arrival_buckets(ticks, bucket_seconds, int(max_rows or HOT_ROWS))
     inner = Window.partitionBy("_b", "_salt").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("_w_in", F.max("timestamp").over(inner))
-    per_bucket = t.groupBy("_b").agg(F.max("timestamp").alias("_bmax"))
-    # One row per arrival bucket, ordered globally: small, so a single ordered window is fine.
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_w_prev"))
+    # Running maximum over earlier buckets in two levels: inside each arrival day (a window
+    # partitioned by day) and across days (a table with one row per day), so no single task
+    # orders all buckets of a long history.
+    day = F.floor(F.col("_b.c") * F.lit(bucket_seconds) / F.lit(86400)).cast("long")
+    per_bucket = t.groupBy("_b").agg(F.max("timestamp").alias("_bmax")).withColumn("_day", day)
+    in_day = Window.partitionBy("_day").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_bucket.groupBy("_day").agg(F.max("_bmax").alias("_dmax"))
+    days_before = per_day.select(
+        "_day", F.max("_dmax").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_dprev")
+    )
+    prior = per_bucket.select("_b", "_day", F.max("_bmax").over(in_day).alias("_bprev")).join(days_before, "_day", "left")
+    prior = prior.select("_b", F.greatest("_bprev", "_dprev").alias("_w_prev"))
     t = t.join(prior, "_b", "left")
     w = F.greatest(F.col("_w_in"), F.col("_w_prev"))
     wm = w - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
