@@ -11,6 +11,8 @@ source touches. Outputs and staging go beneath the shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from marketlake.session import run_path
 
 ANALYTICS_VIEW = "market_data"
 
+log = logging.getLogger(__name__)
+
 
 # Vendor feeds
 
@@ -211,7 +215,7 @@ def run_strategies(spark: SparkSession, definitions: DataFrame, results_path: st
             strategy = strategies.from_definition(d["name"], d["rule"], d["params"], d["query"])
             built.append((d["name"], strategy.run(spark, view).select(*cols)))
         except Exception as exc:  # a strategy that cannot be planned is skipped
-            print(f"strategy {d['name']} failed: {exc}")
+            log.warning("strategy %s failed: %s", d["name"], exc)
     if not built:
         return []
     combined = built[0][1]
@@ -229,7 +233,7 @@ def run_strategies(spark: SparkSession, definitions: DataFrame, results_path: st
                 df.write.mode("append").parquet(results_path)
                 ran.append(name)
             except Exception as exc:  # one strategy's failure must not stop the others
-                print(f"strategy {name} failed: {exc}")
+                log.warning("strategy %s failed: %s", name, exc)
         return ran
 
 

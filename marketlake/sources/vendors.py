@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ VENDOR_COLUMN_NAMES = {
 
 VENDOR_OUTPUT = ["vendor", "symbol", "timestamp", "open", "high", "low", "close", "volume", "fetched_at"]
 
+log = logging.getLogger(__name__)
+
 
 def read_landing(spark: SparkSession, path: str, fmt: str = "parquet", schema=VENDOR_BARS, options=None) -> DataFrame:
     """Read landed vendor files with a declared schema (no inference), any file format."""
@@ -67,7 +71,7 @@ def land_feeds(landed: DataFrame, out_dir: str, vendors=("kestrel", "lumen")) ->
             landed.where(F.col("vendor") == v).select(*cols).write.mode("overwrite").parquet(path)
             written[v] = path
         except Exception as exc:  # a feed's failure is reported, the other feeds still land
-            print(f"feed {v} failed to land: {exc}")
+            log.warning("feed %s failed to land: %s", v, exc)
     return written
 
 
