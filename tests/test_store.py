@@ -98,3 +98,11 @@ def test_recent_slice_prunes_date_partitions(spark):
     plan = hist.recent_bars(t.table(), AS_OF, 24)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1][:200]
     assert "PushedFilters" in plan and "time" in plan.split("PushedFilters")[1][:200]
+
+
+def test_purge_with_cutoff_at_midnight_keeps_the_day(spark):
+    times = [dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 2, 0, 0), dt.datetime(2024, 1, 2, 9, 30)]
+    t = load_table(spark, "hist_test", rows(spark, times))
+    t.purge(dt.datetime(2024, 2, 1, 0, 0), 30)  # cutoff 2024-01-02 00:00
+    assert times_of(t.read()) == times[1:]
+    assert t.partitions() == [dt.date(2024, 1, 2)]
