@@ -2,17 +2,44 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import mixing, rules, secrets, sharding, texts
+from marketlake.llm import classifier, decontamination, mixing, rules, secrets, sharding, texts, tokens
 from marketlake.llm.texts import read_documents
+from marketlake.session import run_path, ship_python_code
 
 SHARDS = 24
 # Sources, ordered by name, weigh 3, 1, 2 and so on again.
 SOURCE_WEIGHTS = F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("rank") % 3)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good text, learned from the labelled ones outside the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = classifier.score_quality(read_documents(spark, data_dir), labels, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and how much of it was found."""
+    ship_python_code()
+    return decontamination.find_leaks(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def token_blocks(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as packed token ids, read the set back, and give each document's place and checksum."""
+    ship_python_code()
+    path = run_path(spark, "tokens")
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens.write_tokens(read_documents(spark, data_dir), path, file, end_id=2)
+    return tokens.map_documents(spark, path, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, symbol, stop-word and line statistics of every document, and whether the rules keep it."""
     judged = rules.judge(read_documents(spark, data_dir), keep=["doc_id"])
