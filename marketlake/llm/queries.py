@@ -8,7 +8,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import classifier, decontamination, mixing, rules, secrets, sharding, texts, tokens
+from marketlake.llm import (classifier, decontamination, mixing, passages, rules, secrets, sharding, suffixes, texts,
+                            tokens)
 from marketlake.llm.texts import read_documents
 from marketlake.session import run_path, ship_python_code
 
@@ -72,3 +73,17 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "source", F.size(texts.words(F.col("text"))).alias("n_words"))
     mixed = mixing.mix(docs, F.col("n_words"), SOURCE_WEIGHTS, share=1.5)
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
+    ship_python_code()
+    cleaned = suffixes.remove_repeated_bytes(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages that an earlier document holds."""
+    ship_python_code()
+    cleaned = passages.remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
