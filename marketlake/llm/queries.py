@@ -8,8 +8,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (classifier, decontamination, mixing, passages, rules, secrets, sharding, suffixes, texts,
-                            tokens)
+from marketlake.llm import (classifier, decontamination, mixing, neardup, passages, rules, secrets, sharding, suffixes,
+                            texts, tokens)
 from marketlake.llm.texts import read_documents
 from marketlake.session import run_path, ship_python_code
 
@@ -87,3 +87,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_python_code()
     cleaned = passages.remove_repeated_passages(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by two-word shingles, and whether it is the one to keep."""
+    ship_python_code()
+    grouped = neardup.group_near_duplicates(read_documents(spark, data_dir), size=2)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))

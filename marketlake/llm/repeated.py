@@ -219,10 +219,10 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
             ids = whole[(np.cumsum(n) - n)[row] + start]
             yield _batch(batch, first, row, start, np.ones(len(row), np.int64), ids, ids)
 
-    known = _known(docs.mapInArrow(runs, RUNS), earlier)
+    known = _known(docs.select("doc", "text").mapInArrow(runs, RUNS), earlier)
     open_runs = known.where(~F.col("same")).groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    texts = docs.join(open_runs, "doc").select("doc", "text", "runs")
-    singles = _known(texts.mapInArrow(single, RUNS), earlier)
+    # All columns take part, so that a caller who joins the same rows again shares this shuffle of the texts.
+    singles = _known(docs.join(open_runs, "doc").mapInArrow(single, RUNS), earlier)
     columns = ["doc", "start", "length"]
     return known.where("same and repeated").select(columns).unionAll(singles.where("repeated").select(columns))
 

@@ -32,8 +32,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     (NULL: no bytes). Repeated rows count as copies of each other.
     """
     rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[key], docs[text]).alias("doc"), docs[text].alias("text"))
-    texts = rows.select("doc", "text")
-    found = repeated_windows(texts, Windows(byte_units, length, gram), bits=bits)
+    found = repeated_windows(rows, Windows(byte_units, length, gram), bits=bits)
     runs = found.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +49,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
                                              ["key", "kept", "n_bytes", "n_removed", "n_spans"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return rows.join(runs, "doc", "left").select("key", "text", "runs").mapInArrow(
+    return rows.join(runs, "doc", "left").mapInArrow(
         cut, f"key {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)
 
 
