@@ -113,3 +113,11 @@ def judge(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
     """
     judged = statistics(docs, text, keep).withColumn("base_failed", ~_passes(base))
     return judged.withColumn("kept", ~F.col("base_failed") & _passes(thresholds))
+
+
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows that the rules keep, with their own columns."""
+    # Spark moves filters below deterministic columns, and would then repeat the statistics in the filter for
+    # every use. The partition number is not deterministic, so the statistics are computed once.
+    judged = judge(docs, text).withColumn("partition", F.spark_partition_id())
+    return judged.where(F.col("kept") & (F.col("partition") >= 0)).select("doc.*")
