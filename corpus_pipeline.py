@@ -16,7 +16,7 @@ from marketlake.session import run_path, ship_python_code
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Only documents that pass the quality rules."""
-    return rules.judge(docs).where("kept").select("doc.*")
+    return rules.keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
