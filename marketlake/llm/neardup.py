@@ -6,8 +6,8 @@ threshold, and the others are confirmed on the full sets.
 
 A band's bucket may hold very many documents. So first each member is compared with one leader of its bucket,
 the member with most companions; that joins most copies. Then members of different groups are compared, in
-blocks of limited size that give back only the pairs which pass. No pair of a bucket is left out, unless both
-are in one group already.
+blocks of limited size that give back only the links that join groups. No pair of a bucket is left out, unless
+both are in one group already.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from marketlake.session import run_path
 BANDS, ROWS = 40, 6  # a pair of similarity 0.8 shares no band with a chance of 5 in a million
 HASHES = BANDS * ROWS
 BATCH = 40  # hashes compared before each test
-BLOCK = 1000  # members of a bucket compared at once
+BLOCK_MEMBERS, BLOCK_ITEMS = 2000, 1_000_000  # members of a bucket, and their shingles, in a block
 _random = np.random.default_rng(20)
 FACTORS = (_random.integers(0, 2**31, HASHES, dtype=np.uint32) * 2 + 1)[:, None]
 SHIFTS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)[:, None]
@@ -78,7 +78,7 @@ def fewest_matches(threshold: float, miss: float) -> list[int]:
 
 
 def plausible(one: np.ndarray, others: np.ndarray, fewest: list[int]) -> np.ndarray:
-    """Places of the signatures in ``others`` that may reach the threshold with ``one``."""
+    """Places of the signatures in ``others`` that may reach the threshold with ``one``, most equal first."""
     left, equal = np.arange(len(others)), np.zeros(len(others), np.int64)
     for i, least in enumerate(fewest):
         part = slice(i * BATCH, (i + 1) * BATCH)
@@ -86,7 +86,12 @@ def plausible(one: np.ndarray, others: np.ndarray, fewest: list[int]) -> np.ndar
         left, equal = left[equal >= least], equal[equal >= least]
         if not len(left):
             break
-    return left
+    return left[np.argsort(-equal, kind="stable")]
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    same = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * same >= percent * (len(x) + len(y) - same)
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
@@ -162,8 +167,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                     if good.append(False) or not len(plausible(s, t[None, :], fewest)):
                         continue
                     x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                    same = len(np.intersect1d(x, y, assume_unique=True))
-                    good[-1] = 100 * same >= percent * (len(x) + len(y) - same)
+                    good[-1] = similar(x, y, percent)
                 yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
         left = full.select(F.col("node").alias("a"), F.col("signature").alias("s"), F.col("items").alias("x"))
@@ -177,14 +181,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     leaders = ranked.groupBy("band").agg(F.max(F.struct("company", "node", "n")).alias("leader"))
     pairs = members.join(leaders, "band").where((F.col("node") != F.col("leader.node")) & close(F.col("n"), F.col("leader.n")))
     pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-    links = store(confirm(store(pairs, "leader-pairs")), "leader-links")
+    links = store(confirm(pairs), "leader-links")
     groups = components(links)
 
     # Then members of different groups, block by block.
     labelled = members.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                         F.count("*").alias("size")).where("low < high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+                                         F.count("*").alias("size"), F.sum("n").alias("items")).where("low < high")
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK_MEMBERS), F.ceil(F.col("items") / BLOCK_ITEMS)).cast("int")
     placed = labelled.join(mixed.select("band", blocks.alias("blocks")), "band").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -193,25 +197,28 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                yield from zip(*(batch[c].to_pylist() for c in ("band", "i", "j", "own", "node", "label", "n", "signature")))
+                yield from zip(*(batch[c].to_pylist() for c in (*order, "own", "node", "label", "n", "signature", "items")))
 
         for (_, i, j), members in groupby(rows(), lambda r: r[:3]):
-            members = list(members)
-            own, node, label, n = (np.array(x) for x in list(zip(*members))[3:7])
-            signatures = np.frombuffer(b"".join(m[7] for m in members), np.uint16).reshape(len(members), -1)
+            _, _, _, own, node, label, n, signatures, items = zip(*members)
+            own, node, label, n = map(np.array, (own, node, label, n))
+            signatures = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(node), -1)
+            items = [np.frombuffer(x, np.uint64) for x in items]
             found = []
             for k in np.flatnonzero(own == i).tolist():
                 near = (own == j) & (label != label[k]) & (100 * np.minimum(n, n[k]) >= percent * np.maximum(n, n[k]))
                 near = np.flatnonzero(near & (node > node[k]) if i == j else near)
                 for m in near[plausible(signatures[k], signatures[near], fewest)].tolist():
-                    found.append((min(node[k], node[m]), max(node[k], node[m])))
+                    if label[m] != label[k] and similar(items[k], items[m], percent):
+                        found.append((node[k], node[m]))
+                        label[label == label[m]] = label[k]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-    placed = placed.join(full.select("node", "signature"), "node").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    placed = placed.select("band", "i", "j", "own", "node", "label", "n", "signature")
-    others = placed.mapInArrow(compare, "a long, b long").distinct().join(spark.read.parquet(f"{path}/leader-pairs"), ["a", "b"], "anti")
-    more = store(confirm(store(others, "other-pairs")), "other-links")
+    order = ["band", "i", "j"]
+    placed = placed.join(full, "node").repartition(*order).sortWithinPartitions(*order).select(
+        *order, "own", "node", "label", "n", "signature", "items")
+    more = store(placed.mapInArrow(compare, "a long, b long").distinct(), "other-links")
     if not more.isEmpty():
         groups = components(links.union(more))
 
