@@ -149,7 +149,7 @@ def approx_price_quantiles(ticks: DataFrame, accuracy: int = 10000, zone: str =
     return agg.select("symbol", "trade_date", "n_prices", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p05", "p50", "p95"])])
 
 
-def approx_distinct_ticks(ticks: DataFrame, rsd: float = 0.005, zone: str = "America/New_York") -> DataFrame:
+def approx_distinct_ticks(ticks: DataFrame, rsd: float = 0.0085, zone: str = "America/New_York") -> DataFrame:
     """Exact row count and HyperLogLog++ distinct tick ids per symbol and trading date."""
     t = ticks.where(F.col("timestamp").isNotNull())
     return t.groupBy("symbol", local_date("timestamp", zone).alias("trade_date")).agg(

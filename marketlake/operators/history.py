@@ -14,9 +14,10 @@ from marketlake.schemas import MARKET_DATA_COLUMNS
 
 
 def _ts(value) -> dt.datetime:
+    """A UTC instant with its zone; a literal without one would be read in the host's zone."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
 
 
 def cutoff(as_of, hours: float = 0, days: float = 0) -> dt.datetime:

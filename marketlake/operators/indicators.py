@@ -11,15 +11,19 @@ whole symbol, a whole busy day or a whole group of copies in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import EMA_DECAY
 from marketlake.functions.ordering import HISTORY_ORDER, ascending
 from marketlake.operators import sequencing as sq
+from marketlake.operators.history import cutoff
 
 KEYS = ["symbol"]
-EMA_FULL_BLOCK = 512  # r ** 512 is about 6e-23: older blocks are below the 1e-20 cut-off
+EMA_FULL_BLOCK = 512  # least rows in a block of the full-history EMA
+EMA_DROPPED = 1e-20  # weight below which older blocks are left out
 
 
 # Rows a (symbol, bucket) partition may hold before it is split further.
@@ -178,14 +182,21 @@ def ema(history: DataFrame, n: int = 20, decay: float = EMA_DECAY, name: str = "
     return finish(df.withColumn(name, ema_col(w, n, decay, skip_nulls=skip_nulls))).select("time", "symbol", "close", name)
 
 
-def ema_full_history(history: DataFrame, decay: float = EMA_DECAY, block: int = EMA_FULL_BLOCK,
+def ema_block(decay: float) -> int:
+    """Rows after which a close weighs less than ``EMA_DROPPED``."""
+    if not 0 < decay < 1:
+        raise ValueError("decay must lie between 0 and 1")
+    return max(EMA_FULL_BLOCK, math.ceil(math.log(EMA_DROPPED) / math.log(decay)))
+
+
+def ema_full_history(history: DataFrame, decay: float = EMA_DECAY, block: int | None = None,
                      name: str = "ema_all") -> DataFrame:
     """Normalised EMA over all closes so far, sum(c_k r^k) / sum(r^k), k = 1 for this row.
 
     Each symbol's sequence is cut into blocks of ``block`` rows (j = place in the block). For a row
     in block b the weighted sum is r^j times the running sum of c * r^-j over b's earlier rows,
     plus r^block times the same sum over all of block b - 1; blocks further back weigh below
-    r^block (about 6e-23) and are dropped. r^-j stays finite because j < 512.
+    r^block, which ``ema_block`` keeps below 1e-20, and are dropped.
 
     Running sums run inside the (symbol, date) partitions of the numbering step. The parts of a
     block that lie in earlier dates, and the previous block's total, come from a small table of
@@ -194,6 +205,7 @@ def ema_full_history(history: DataFrame, decay: float = EMA_DECAY, block: int =
     r (1 - r^i) / (1 - r) over i rows.
     """
     r = float(decay)
+    block = block or ema_block(r)
     seqd = sequence_history(history)
     j = F.expr(f"{sq.SEQ} % {block}")
     b = seqd.withColumn("_sb", F.expr(f"{sq.SEQ} div {block}")).withColumn("_j", j)
@@ -282,7 +294,7 @@ def latest_indicators(history: DataFrame, as_of, lookback: int = 20) -> DataFram
     Only the last ``lookback + 1`` rows of a symbol can influence its last row, so the window runs
     over those rows alone (at most ``lookback + 1`` per symbol).
     """
-    h = history.where(F.col("time") <= F.lit(as_of))
+    h = history.where(F.col("time") <= F.lit(cutoff(as_of)))
     seqd = sequence_history(h, with_total=True)
     tail = seqd.where(F.col(sq.SEQ) >= F.col(sq.TOTAL) - 1 - lookback)
     w = Window.partitionBy(*KEYS).orderBy(sq.SEQ)
@@ -293,7 +305,7 @@ def latest_indicators(history: DataFrame, as_of, lookback: int = 20) -> DataFram
 
 def recency_weights(history: DataFrame, as_of, decay: float = EMA_DECAY) -> DataFrame:
     """Rank rows newest first (rank 1 = latest in history order) and weight each by decay ** rank."""
-    h = history.where(F.col("time") <= F.lit(as_of))
+    h = history.where(F.col("time") <= F.lit(cutoff(as_of)))
     seqd = sequence_history(h, with_total=True)
     rank = (F.col(sq.TOTAL) - F.col(sq.SEQ)).cast("long")
     return seqd.select(
@@ -309,7 +321,7 @@ def latest_n_per_symbol(history: DataFrame, as_of, n: int = 20) -> DataFrame:
     """
     from marketlake.functions.ordering import descending
 
-    h = history.where(F.col("time") <= F.lit(as_of))
+    h = history.where(F.col("time") <= F.lit(cutoff(as_of)))
     w = Window.partitionBy("symbol").orderBy(*descending(HISTORY_ORDER))
     ranked = h.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("symbol", "rank", "time", "open", "high", "low", "close", "volume", "additional_data")

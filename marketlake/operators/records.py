@@ -28,6 +28,11 @@ BAD_VALUE = "bad_value"
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Full ISO-8601 dates and times, with seconds and zone offset optional. Casts alone also take bare
+# times, years and zone names.
+ISO_TIME = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\s*$"
+
+
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -54,9 +59,9 @@ def split_records(messages: DataFrame, value: str = "value") -> DataFrame:
     row.
     """
     v = F.col("_v")
-    # The first non-blank character tells an object from an array; it is computed once per
-    # message, before the explode, from the first characters only.
-    head = F.substring(F.regexp_replace(F.substring(F.col(value), 1, 64), r"^\s+", ""), 1, 1)
+    # The first character after JSON white space tells an object from an array; it is computed
+    # once per message, before the explode.
+    head = F.substring(F.ltrim(F.col(value), F.lit(" \t\r\n")), 1, 1)
     items = (
         F.when(F.col("_head") == "[", F.try_variant_get(v, "$", "array<variant>"))
         .when(F.col("_head") == "{", F.array(v))
@@ -83,7 +88,7 @@ def _timestamp() -> Column:
     """ISO-8601 text to an instant; no zone means UTC (the session zone), offsets are applied."""
     t = _field("timestamp")
     text = F.when(_is_string(t), F.try_variant_get(t, "$", "string"))
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
 def _number(key: str) -> Column:

@@ -16,8 +16,10 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.ordering import HISTORY_ORDER
 from marketlake.operators import indicators as ind
 from marketlake.operators import sequencing as sq
+from marketlake.schemas import MARKET_DATA
 
 
 def _contribution(position: Column, prev_position: Column, close: str = "close", prev_close: str = "_prev_close"):
@@ -117,10 +119,19 @@ class Strategy:
         return self.function(self.input(spark, view))
 
 
+def with_order_columns(df: DataFrame) -> DataFrame:
+    """A query's result with NULL for those columns of the row order that it leaves out.
+
+    Strategies need time, symbol and close only; the others just settle the order of equal times.
+    """
+    absent = [c for c in HISTORY_ORDER if c not in df.columns and c not in ("time", "close")]
+    return df.withColumns({c: F.lit(None).cast(MARKET_DATA[c].dataType) for c in absent})
+
+
 def from_definition(name: str, rule: str, params: str | dict | None, query: str | None) -> Strategy:
     p = json.loads(params) if isinstance(params, str) else dict(params or {})
     fn = RULES[rule]
-    return Strategy(name=name, query=query, params=p, function=lambda df: fn(df, name, p))
+    return Strategy(name=name, query=query, params=p, function=lambda df: fn(with_order_columns(df), name, p))
 
 
 def pandas_strategy(name: str, fn: Callable, schema: str, columns=("time", "symbol", "close")) -> Callable[[DataFrame], DataFrame]:

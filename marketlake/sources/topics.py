@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from marketlake.schemas import BAR_MESSAGES, TICKS
 from marketlake.session import pin_utc
@@ -56,6 +57,18 @@ def read_messages(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
     return reader.format(fmt).load(path_or_topic)
 
 
+def tick_rows(messages: DataFrame) -> DataFrame:
+    """Ticks of messages (``value``, ``timestamp``) that hold one tick object or an array of them.
+
+    A message that cannot be parsed gives one row with its arrival time and no other value.
+    """
+    parsed = F.from_json(F.col("value").cast("string"), ArrayType(TICKS))
+    return messages.select(F.explode_outer(parsed).alias("t"), F.col("timestamp").alias("_published")).select(
+        "t.tick_id", "t.timestamp", "t.symbol", "t.price", "t.volume",
+        F.coalesce(F.col("t.received_at"), F.col("_published")).alias("received_at"),
+    )
+
+
 def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False, options=None) -> DataFrame:
     """Ticks from a folder (or a Kafka topic of tick JSON objects)."""
     pin_utc(spark)
@@ -64,11 +77,7 @@ def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet", streaming:
         opts.setdefault("subscribe", path)
         opts.setdefault("startingOffsets", "latest")
         raw = (spark.readStream if streaming else spark.read).format("kafka").options(**opts).load()
-        parsed = F.from_json(F.col("value").cast("string"), TICKS)
-        return raw.select(parsed.alias("t"), F.col("timestamp").alias("_published")).select(
-            "t.tick_id", "t.timestamp", "t.symbol", "t.price", "t.volume",
-            F.coalesce(F.col("t.received_at"), F.col("_published")).alias("received_at"),
-        )
+        return tick_rows(raw)
     reader = (spark.readStream if streaming else spark.read).schema(TICKS).options(**opts)
     return reader.format(fmt).load(path)
 

@@ -58,13 +58,17 @@ def write_bar_table(bars: DataFrame, path: str, time_col: str = "timestamp") ->
     out.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
 
 
-def land_feeds(landed: DataFrame, out_dir: str, vendors=("kestrel", "lumen")) -> dict[str, str]:
+def land_feeds(landed: DataFrame, out_dir: str, vendors=None) -> dict[str, str]:
     """Land each vendor's feed in its own folder; one failing feed does not stop the others.
 
+    Without ``vendors``, every vendor in the data is landed.
+
     Returns the folders that were written, keyed by vendor.
     """
     cols = ["vendor", "symbol", "timestamp", "open", "high", "low", "close", "volume"]
     written = {}
+    if vendors is None:
+        vendors = sorted(r["vendor"] for r in landed.select("vendor").distinct().collect())
     for v in vendors:
         path = f"{out_dir}/vendor={v}"
         try:

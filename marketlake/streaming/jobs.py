@@ -148,7 +148,7 @@ class HistoryIngest:
                 F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
                 "published_at",
             ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._write(bad.coalesce(1), self.quarantine_path, ["batch_id"])
+            self._write(bad.hint("rebalance"), self.quarantine_path, ["batch_id"])
         finally:
             classified.unpersist()
         counts = {**seen.get, **checked.get}
