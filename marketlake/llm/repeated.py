@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RUNS = "doc long, start int, length int, gram long, content long"
+WINDOWS = "doc long, start int, gram long"
 TOP = np.uint64(2**64 - 1)
 PIECE = 400_000  # units handled at once
 
@@ -201,7 +202,8 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
                 often &= (table[salt][c >> 3] >> (7 - (c & 7)).astype(np.uint8)) & 1 == 1
             row, start, length, gram, at = (x[often] for x in (row, start, length, gram, at))
             content = mix(whole[at], whole[at + length - 1]) + length.astype(np.uint64)
-            yield _batch(batch, first, row, start, length, gram, content)
+            yield _batch(batch, first, row, start=start.astype(np.int32), length=length.astype(np.int32),
+                         gram=gram.view(np.int64), content=content.view(np.int64))
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The windows of the runs listed in each row, one by one."""
@@ -217,32 +219,36 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
             good = start < count[row]
             row, start = row[good], start[good]
             ids = whole[(np.cumsum(n) - n)[row] + start]
-            yield _batch(batch, first, row, start, np.ones(len(row), np.int64), ids, ids)
+            yield _batch(batch, first, row, start=start.astype(np.int32), gram=ids.view(np.int64))
 
     known = _known(docs.select("doc", "text").mapInArrow(runs, RUNS), earlier)
     open_runs = known.where(~F.col("same")).groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     # All columns take part, so that a caller who joins the same rows again shares this shuffle of the texts.
-    singles = _known(docs.join(open_runs, "doc").mapInArrow(single, RUNS), earlier)
+    singles = _known(docs.join(open_runs, "doc").mapInArrow(single, WINDOWS), earlier)
     columns = ["doc", "start", "length"]
     return known.where("same and repeated").select(columns).unionAll(singles.where("repeated").select(columns))
 
 
-def _batch(batch, first, row, start, length, gram, content) -> pa.RecordBatch:
+def _batch(batch: pa.RecordBatch, first: int, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     doc = batch["doc"].to_numpy(zero_copy_only=False)[first + row] if len(row) else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc, pa.int64()), pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)),
-         pa.array(gram.view(np.int64)), pa.array(content.view(np.int64))], ["doc", "start", "length", "gram", "content"])
+    return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), *map(pa.array, columns.values())], ["doc", *columns])
 
 
 def _known(runs: DataFrame, earlier: bool) -> DataFrame:
     """Runs whose gram occurs elsewhere; ``same`` if all runs of the gram are equal, ``repeated`` if this one counts.
 
-    Counting first, with partial sums in each task, and joining the few repeated grams back leaves no group of
-    equal runs to one task.
+    Single windows come without ``length`` and ``content``. Counting first, with partial sums in each task, and
+    joining the few repeated grams back leaves no group of equal runs to one task.
     """
-    groups = runs.groupBy("gram").agg(F.count("*").alias("times"), F.min("doc").alias("least"), F.max("doc").alias("most"),
-                                      F.min("content").alias("low"), F.max("content").alias("high"))
-    groups = groups.where("least < most" if earlier else "times > 1").select(
-        "gram", "least", (F.col("low") == F.col("high")).alias("same"))
+    single = "content" not in runs.columns
+    sums = [F.count("*").alias("times")]
+    if earlier:
+        sums.append(F.min("doc").alias("least"))
+    if not single:
+        sums += [F.min("content").alias("low"), F.max("content").alias("high")]
+    groups = runs.groupBy("gram").agg(*sums).where("times > 1")
+    same = F.lit(True) if single else F.col("low") == F.col("high")
+    groups = groups.select("gram", same.alias("same"), *(["least"] if earlier else []))
     counts = F.col("least") < F.col("doc") if earlier else F.lit(True)
-    return runs.join(groups, "gram").select("doc", "start", "length", "same", counts.alias("repeated"))
+    length = F.lit(1).alias("length") if single else F.col("length")
+    return runs.join(groups, "gram").select("doc", "start", length, "same", counts.alias("repeated"))

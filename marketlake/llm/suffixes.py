@@ -24,7 +24,7 @@ def byte_units(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200,
-                          gram: int = 128, bits: int = 27) -> DataFrame:
+                          gram: int = 160, bits: int = 27) -> DataFrame:
     """``key``, ``n_bytes``, ``kept`` (the bytes left), ``n_removed`` and ``n_spans`` of every row.
 
     A byte goes if a string of ``length`` bytes around it starts anywhere else too, in the same text or another;
