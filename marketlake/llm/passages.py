@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.repeated import Windows, mix, repeated_windows
-from marketlake.llm.suffixes import covered
+from marketlake.llm.repeated import Windows, by_document, covered, listed_runs, mix, repeated_windows
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -49,16 +48,18 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     texts = docs.select(F.coalesce(docs[key].cast("long"), F.lit(LAST)).alias("doc"), docs[text].alias("text"))
     found = repeated_windows(texts, Windows(word_units, length, gram), earlier=True, bits=bits)
-    runs = found.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
+    runs = by_document(found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, runs in zip(batch["text"], batch["runs"].to_pylist()):
+            sizes, start, many = listed_runs(batch["runs"])
+            for text, size, stop in zip(batch["text"], sizes, np.cumsum(sizes)):
+                part = slice(stop - size, stop)
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                gone = covered(len(words), runs or [], length)
+                gone = covered(len(words), start[part], many[part], length)
                 counts.append((len(words), int(gone.sum())))
-                kept.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g) if runs else b" ".join(words))
+                kept.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g) if size else b" ".join(words))
             n = np.array(counts, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(kept, pa.binary()).cast(pa.string()), *map(pa.array, n.T)],

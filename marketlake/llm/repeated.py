@@ -6,9 +6,9 @@ equal places, so windows can only be repeated where the minimizer is. Three step
 
 1. A count-min sketch of the minimizers, merged over all partitions, overestimates how often each occurs.
    Runs of windows whose minimizer is estimated to be unique end here; no repeated window is lost.
-2. The other runs (neighbouring windows with one minimizer) are grouped by it exactly. Most groups hold equal
-   runs, which settles all their windows at once.
-3. Windows of groups with differing runs are grouped one by one.
+2. The other runs (neighbouring windows with one minimizer) are grouped by it exactly. Runs that equal another
+   are settled, with all their windows at once.
+3. Of groups with differing runs, one run of each kind remains; their windows are grouped one by one.
 
 A gram's identifier comes from the identifiers of its two halves, beginning with single units: each doubling
 refines the groups by the identifier found at a later offset.
@@ -210,10 +210,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
         for batch, first, units, n in pieces(batches, windows):
             (whole,) = identifiers(units, windows.length)
             count = np.maximum(n - windows.length + 1, 0)
-            listed = batch["runs"].slice(first, len(n))
-            flat = listed.flatten()
-            per_row = np.diff(listed.offsets.to_numpy())
-            start, length = (flat.field(i).to_numpy().astype(np.int64) for i in range(2))
+            per_row, start, length = listed_runs(batch["runs"].slice(first, len(n)))
             row = np.repeat(np.repeat(np.arange(len(n)), per_row), length)
             start = np.repeat(start - np.cumsum(length) + length, length) + np.arange(int(length.sum()))
             good = start < count[row]
@@ -222,11 +219,35 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
             yield _batch(batch, first, row, start=start.astype(np.int32), gram=ids.view(np.int64))
 
     known = _known(docs.select("doc", "text").mapInArrow(runs, RUNS), earlier)
-    open_runs = known.where(~F.col("same")).groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    mixed = known.where(~F.col("same"))
+    kinds = mixed.groupBy("content").agg(F.count("*").alias("times"), F.min(F.struct("doc", "start")).alias("first"))
+    mixed = mixed.join(kinds, "content")
+    settled = F.col("first.doc") < F.col("doc") if earlier else F.col("times") > 1
+    remains = ~settled if earlier else F.col("first") == F.struct("doc", "start")
+    open_runs = by_document(mixed.where(remains))
     # All columns take part, so that a caller who joins the same rows again shares this shuffle of the texts.
     singles = _known(docs.join(open_runs, "doc").mapInArrow(single, WINDOWS), earlier)
     columns = ["doc", "start", "length"]
-    return known.where("same and repeated").select(columns).unionAll(singles.where("repeated").select(columns))
+    return known.where("same and repeated").select(columns).unionAll(mixed.where(settled).select(columns)).unionAll(singles.where("repeated").select(columns))
+
+
+def by_document(runs: DataFrame) -> DataFrame:
+    """All runs of each ``doc`` in a list ``runs``, each as one number: start * 2**32 + length."""
+    return runs.groupBy("doc").agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")).alias("runs"))
+
+
+def listed_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the lists of ``by_document``: runs per row, and all starts and lengths."""
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = np.array([len(x) if x.is_valid else 0 for x in column], np.int64)
+    return sizes, flat >> 32, flat & 0xFFFFFFFF
+
+
+def covered(size: int, start: np.ndarray, length: np.ndarray, width: int) -> np.ndarray:
+    """Which of ``size`` units lie in a window, ``width`` wide, of the runs."""
+    edges = np.bincount(np.minimum(start, size), minlength=size + 1) - np.bincount(
+        np.minimum(start + length + width - 1, size), minlength=size + 1)
+    return np.cumsum(edges)[:size] > 0
 
 
 def _batch(batch: pa.RecordBatch, first: int, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -251,4 +272,5 @@ def _known(runs: DataFrame, earlier: bool) -> DataFrame:
     groups = groups.select("gram", same.alias("same"), *(["least"] if earlier else []))
     counts = F.col("least") < F.col("doc") if earlier else F.lit(True)
     length = F.lit(1).alias("length") if single else F.col("length")
-    return runs.join(groups, "gram").select("doc", "start", length, "same", counts.alias("repeated"))
+    content = [] if single else ["content"]
+    return runs.join(groups, "gram").select("doc", "start", length, *content, "same", counts.alias("repeated"))

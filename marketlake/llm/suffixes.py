@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.repeated import Windows, mix, repeated_windows, text_bytes
+from marketlake.llm.repeated import Windows, by_document, covered, listed_runs, mix, repeated_windows, text_bytes
 
 CODES = mix(np.arange(256, dtype=np.uint64), np.full(1, 1, np.uint64))
 
@@ -33,15 +33,17 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[key], docs[text]).alias("doc"), docs[text].alias("text"))
     found = repeated_windows(rows, Windows(byte_units, length, gram), bits=bits)
-    runs = found.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
+    runs = by_document(found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
             raw, ends = text_bytes(batch["text"])
-            for i, runs in enumerate(batch["runs"].to_pylist()):
+            sizes, start, many = listed_runs(batch["runs"])
+            for i, stop in enumerate(np.cumsum(sizes)):
+                part = slice(stop - sizes[i], stop)
                 own = raw[ends[i - 1] if i else 0:ends[i]]
-                gone = covered(len(own), runs or [], length)
+                gone = covered(len(own), start[part], many[part], length)
                 kept.append(own[~gone].tobytes())
                 counts.append((len(own), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum())))
             n = np.array(counts, np.int64).reshape(-1, 3)
@@ -52,13 +54,3 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return rows.join(runs, "doc", "left").mapInArrow(
         cut, f"key {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)
 
-
-def covered(size: int, runs: list[dict], length: int) -> np.ndarray:
-    """Which of ``size`` units lie in a window of one of the runs."""
-    edges = np.zeros(size + 1, np.int64)
-    if runs:
-        start = np.array([r["start"] for r in runs])
-        stop = start + np.array([r["length"] for r in runs]) + length - 1
-        np.add.at(edges, np.minimum(start, size), 1)
-        np.add.at(edges, np.minimum(stop, size), -1)
-    return np.cumsum(edges)[:size] > 0
