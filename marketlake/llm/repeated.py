@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.session import run_path
+
 RUNS = "doc long, start int, length int, gram long, content long"
 WINDOWS = "doc long, start int, gram long"
 TOP = np.uint64(2**64 - 1)
@@ -218,7 +220,10 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
             ids = whole[(np.cumsum(n) - n)[row] + start]
             yield _batch(batch, first, row, start=start.astype(np.int32), gram=ids.view(np.int64))
 
-    known = _known(docs.select("doc", "text").mapInArrow(runs, RUNS), earlier)
+    # Read three times below, so it is written once; it holds runs of repeated text only.
+    path = run_path(docs.sparkSession, "repeated-runs")
+    _known(docs.select("doc", "text").mapInArrow(runs, RUNS), earlier).write.parquet(path)
+    known = docs.sparkSession.read.parquet(path)
     mixed = known.where(~F.col("same"))
     kinds = mixed.groupBy("content").agg(F.count("*").alias("times"), F.min(F.struct("doc", "start")).alias("first"))
     mixed = mixed.join(kinds, "content")
