@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (classifier, decontamination, mixing, neardup, passages, rules, secrets, sharding, suffixes,
@@ -14,8 +14,11 @@ from marketlake.llm.texts import read_documents
 from marketlake.session import run_path, ship_python_code
 
 SHARDS = 24
-# Sources, ordered by name, weigh 3, 1, 2 and so on again.
-SOURCE_WEIGHTS = F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("rank") % 3)
+
+
+def source_weights() -> Column:
+    """Sources, ordered by name, weigh 3, 1, 2 and so on again."""
+    return F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("rank") % 3)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of 150 % of the corpus by source weights, no document more than twice."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", F.size(texts.words(F.col("text"))).alias("n_words"))
-    mixed = mixing.mix(docs, F.col("n_words"), SOURCE_WEIGHTS, share=1.5)
+    mixed = mixing.mix(docs, F.col("n_words"), source_weights(), share=1.5)
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
