@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import decontamination, mixing, neardup, rules, sharding, texts
-from marketlake.llm.queries import SHARDS, SOURCE_WEIGHTS
+from marketlake.llm.queries import SHARDS, source_weights
 from marketlake.session import run_path, ship_python_code
 
 
@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them: not at all, once or twice."""
     sizes = docs.select("doc_id", "source", F.size(texts.words(F.col("text"))).alias("n_words"))
-    mixed = mixing.mix(sizes, F.col("n_words"), SOURCE_WEIGHTS, share=1.5).where("copies > 0").select("doc.doc_id", "copies")
+    mixed = mixing.mix(sizes, F.col("n_words"), source_weights(), share=1.5).where("copies > 0").select("doc.doc_id", "copies")
     taken = docs.join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select(docs.columns)
 
