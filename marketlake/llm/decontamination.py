@@ -22,6 +22,7 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>#*$%&|-–—«»¿¡…"
 HITS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 GRAM = 5
 BLOCK = 8
+COMMON = 0.25  # share of an item
 
 
 def terms(text: str) -> list[str]:
@@ -63,44 +64,57 @@ class ItemIndex:
                 postings[self.vocabulary[t]].append((n, w / whole))
         self.items = [np.array([n for n, _ in postings[t]]) for t in range(len(df))]
         self.weights = [np.array([w for _, w in postings[t]]) for t in range(len(df))]
-        # Highest weight of each term in each block of items; the last row is for words outside the index.
-        self.bounds = np.zeros((len(df) + 1, -(-max(1, len(bags)) // BLOCK)), np.float32)
+        # Highest weight of each term in each block of items.
+        blocks = -(-max(1, len(bags)) // BLOCK)
+        self.bounds = np.zeros((len(df), blocks), np.float32)
         for t in range(len(df)):
             np.maximum.at(self.bounds[t], self.items[t] // BLOCK, self.weights[t])
         self.span = max([1, *(sum(bag.values()) for bag in bags)])
+        # The most frequent terms are left out of the first look at a passage, as long as they make up no more than
+        # COMMON of any item; ``rest`` is what they can add in each block. The last term stands for all unknown words.
+        self.rare = np.ones(len(df) + 1, bool)
+        self.rare[-1] = False
+        common = np.zeros(len(bags))
+        for t in sorted(range(len(df)), key=lambda t: -len(self.items[t])):
+            if (common[self.items[t]] + self.weights[t]).max() > COMMON:
+                break
+            common[self.items[t]] += self.weights[t]
+            self.rare[t] = False
+        self.rest = np.zeros(blocks, np.float32)
+        np.maximum.at(self.rest, np.arange(len(bags)) // BLOCK, common)
 
     def candidates(self, words: np.ndarray, least: float) -> dict[int, float]:
         """Items (by number) with a score of ``least`` or more in some passage, and their best score.
 
         Passages are two neighbouring chunks as long as the longest item, so each item fits into one.
         """
-        none = len(self.vocabulary)
-        at = np.flatnonzero(words != none)
-        if not len(at):
-            return {}
-        keys = np.unique((at // self.span) * none + words[at])
-        chunk, term = keys // none, keys % none
-        starts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]])
-        sums = np.add.reduceat(self.bounds[term], starts, axis=0)
-        dense = np.zeros((int(chunk[-1]) + 2, sums.shape[1]), np.float32)
-        dense[chunk[starts]] = sums
         found: dict[int, float] = {}
-        ends = np.r_[starts[1:], len(chunk)]
-        span = {int(chunk[s]): term[s:e] for s, e in zip(starts, ends)}
-        passages, blocks = np.nonzero(dense[:-1] + dense[1:] >= least - 1e-4)
-        by_passage: dict[int, set[int]] = defaultdict(set)
-        for p, k in zip(passages.tolist(), blocks.tolist()):
-            by_passage[p].add(k)
-        for p, open_blocks in by_passage.items():
-            present = np.union1d(span.get(p, term[:0]), span.get(p + 1, term[:0]))
+        at = np.flatnonzero(self.rare[words])
+        if not len(at):
+            return found
+        many = len(self.vocabulary)
+        chunk, term = at // self.span, words[at]
+        keys = distinct(np.concatenate([chunk * many + term, (chunk[chunk > 0] - 1) * many + term[chunk > 0]]))
+        passage, term = keys // many, keys % many
+        starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+        reach = np.add.reduceat(self.bounds[term], starts, axis=0) + self.rest >= least - 1e-4
+        for k in np.flatnonzero(reach.any(axis=1)).tolist():
+            begin = int(passage[starts[k]]) * self.span
+            present = distinct(words[begin:begin + 2 * self.span])
+            present = present[present < many]
             number = np.concatenate([self.items[t] for t in present])
             score = np.bincount(number, np.concatenate([self.weights[t] for t in present]))
             for n in np.flatnonzero(score >= least).tolist():
-                if n // BLOCK in open_blocks:
+                if reach[k, n // BLOCK]:
                     found[n] = max(found.get(n, 0.0), float(score[n]))
         return found
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]]
+
+
 class TermNumbers(dict):
     """Numbers of raw words in the index's vocabulary, remembered per word."""
 
