@@ -7,8 +7,8 @@ files of finished tasks alone, on any store, so a lost executor leaves no half-w
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,49 +40,54 @@ class WordEncoder:
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return encoded.ids
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {"": 0}
-        self.ids = [np.zeros(0, np.uint32)]
+        self.ids, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
         self.table = None
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if MARK not in w]
-        for i in range(0, len(plain), 2000):
-            some = plain[i:i + 2000]
+        for i in range(0, len(plain), 100):
+            some = plain[i:i + 100]
             ids = np.array(self._ids(f" {MARK} ".join(some)), np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == self.mark[0]))
-            if len(self.mark) != 1 or len(parts) != len(some):
-                parts = [np.r_[0, self._ids(w)] for w in some]
-                parts[0] = parts[0][1:]
-            for n, (word, part) in enumerate(zip(some, parts)):
-                self._add(word, part[n > 0:])
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(self.mark) == 1 and len(marks) == len(some) - 1:
+                self._add(some, np.delete(ids, marks), np.diff(np.r_[-1, marks, len(ids)]) - 1)
+            else:
+                self._learn_each(some)
+        self._learn_each([w for w in words if MARK in w])
+
+    def _learn_each(self, words: list[str]) -> None:
         for word in words:
-            if MARK in word:
-                self._add(word, self._ids(word))
+            ids = np.array(self._ids(word), np.uint32)
+            self._add([word], ids, np.array([len(ids)]))
 
-    def _add(self, word: str, ids) -> None:
-        self.numbers[word] = len(self.ids)
-        self.ids.append(np.asarray(ids, np.uint32))
+    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        first = len(self.numbers)
+        self.numbers.update(zip(words, range(first, first + len(words))))
+        self.ids.append(ids)
+        self.lengths.append(lengths)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another, and the number of ids of each text."""
-        split = [re.split("[ \n]", t) for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.numbers) > REMEMBERED:
             self._forget()
-        new = list(dict.fromkeys(w for words in split for w in words if w not in self.numbers))
+        new = list(set(chain.from_iterable(split)).difference(self.numbers))
         if new or self.table is None:
             self._learn(new)
-            lengths = np.array([len(x) for x in self.ids])
-            self.table = np.concatenate(self.ids), np.r_[0, np.cumsum(lengths)], lengths
+            lengths = np.concatenate(self.lengths)
+            self.table = np.concatenate(self.ids), np.cumsum(lengths) - lengths, lengths
         flat, start, lengths = self.table
         get = self.numbers.__getitem__
-        words = np.concatenate([np.fromiter(map(get, w), np.int64, len(w)) for w in split])
+        ends = np.cumsum([len(w) for w in split])
+        words = np.fromiter(map(get, chain.from_iterable(split)), np.int64, int(ends[-1]))
         n = lengths[words]
         upto = np.cumsum(n)
         ids = flat[np.repeat(start[words] - upto + n, n) + np.arange(int(n.sum()))]
-        ends = np.cumsum([len(w) for w in split])
         return ids, np.diff(np.r_[0, upto[ends - 1]])
 
 
