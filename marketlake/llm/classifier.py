@@ -8,43 +8,85 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlake.llm import texts
+from marketlake.llm.passages import BLANK, word_units
+from marketlake.llm.repeated import text_bytes, text_pieces
 from marketlake.llm.rules import STOP_WORDS
 from marketlake.session import run_path
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜ"
 FEATURES = ("words", "word_length", "symbols", "marks", "digits", "upper", "distinct", "repeated_lines", "stop_words",
             "line_words")
+FIT_PARTITIONS = 8  # the sample that a model is fitted on is small, and read many times
 
 
-def features(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and one double per feature; a NULL or empty text has zeros. Only the text is looked at."""
-    t = F.col("t")
-    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("t"))
-    rows = rows.select("key", "t", texts.words(t).alias("w"), texts.filled_lines(t).alias("l"))
-    n = F.greatest(F.size("w"), F.lit(1))
-    chars = F.greatest(texts.word_chars(t), F.lit(1))
-    lines = F.greatest(F.size("l"), F.lit(1))
+def flags(chars: bytes) -> np.ndarray:
+    out = np.zeros(256, bool)
+    out[list(chars)] = True
+    return out
+
+
+BREAKS = flags(b"\n")
+COUNTED = {"symbols": flags(b"#*$%&|<>{}[]=+~^\\"), "marks": flags(b"!?"), "digits": flags(b"0123456789")}
+CAPITALS = flags(bytes(range(65, 91)))
+
+
+def repeats(units: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How many of each text's units equal an earlier one."""
+    stops = np.cumsum(n)
+    return np.array([k - len(np.unique(units[stop - k:stop])) for stop, k in zip(stops.tolist(), n.tolist())], np.int64)
+
+
+def measure(raw: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The features of some texts, given as their UTF-8 bytes and where each ends."""
+    def count(hit: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, np.cumsum(hit)][np.r_[0, ends]])
+
+    upper = CAPITALS[raw]
+    upper[1:] |= (raw[:-1] == 0xC3) & (raw[1:] <= 0x9E) & (raw[1:] != 0x97)  # the letters from À to Þ
+    words, n_words = word_units(np.where(CAPITALS[raw], raw + 32, raw).astype(np.uint8), ends)
+    lines, n_lines = word_units(raw, ends, BREAKS)
+    stops, _ = word_units(*text_bytes(pa.array([" ".join(STOP_WORDS)])))
+    frequent = np.r_[0, np.cumsum(np.isin(words, stops))][np.r_[0, np.cumsum(n_words)]]
+    n, some_lines = np.maximum(n_words, 1), np.maximum(n_lines, 1)
+    n_chars = count(~BLANK[raw] & (raw & 0xC0 != 0x80))
+    chars = np.maximum(n_chars, 1)
     values = {
-        "words": F.size("w"),
-        "word_length": texts.word_chars(t) / n,
-        "symbols": texts.count_chars(t, "#*$%&|<>{}[]=+~^\\") / n,
-        "marks": texts.count_chars(t, "!?") / n,
-        "digits": texts.count_chars(t, "0123456789") / chars,
-        "upper": texts.count_chars(t, UPPER) / chars,
-        "distinct": F.size(F.array_distinct("w")) / n,
-        "repeated_lines": texts.repeats(F.col("l")) / lines,
-        "stop_words": F.size(F.filter("w", lambda w: F.lower(w).isin(STOP_WORDS))) / n,
-        "line_words": F.size("w") / lines,
+        "words": n_words,
+        "word_length": n_chars / n,
+        "symbols": count(COUNTED["symbols"][raw]) / n,
+        "marks": count(COUNTED["marks"][raw]) / n,
+        "digits": count(COUNTED["digits"][raw]) / chars,
+        "upper": count(upper) / chars,
+        "distinct": (n_words - repeats(words, n_words)) / n,
+        "repeated_lines": repeats(lines, n_lines) / some_lines,
+        "stop_words": np.diff(frequent),
+        "line_words": n_words / some_lines,
     }
-    return rows.select(F.col("key").alias(key), *[values[f].cast("double").alias(f) for f in FEATURES])
+    return [values[f].astype(float) for f in FEATURES]
+
+
+def features(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and one double per feature; a NULL or empty text has zeros. Only the text is looked at."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [measure(raw, ends) for raw, ends in text_pieces(batch["text"])]
+            if parts:
+                columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
+                yield pa.RecordBatch.from_arrays([batch["key"], *columns], ["key", *FEATURES])
+
+    schema = StructType([StructField("key", docs.schema[key].dataType), *[StructField(f, DoubleType()) for f in FEATURES]])
+    measured = docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(rows, schema)
+    return measured.select(F.col("key").alias(key), *FEATURES)
 
 
 Condition = tuple[str, str, float]
@@ -97,7 +139,7 @@ def fit(labelled: DataFrame, label: str = "label", trees: int = 12, depth: int =
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         return RuleModel(math.log(share / (1 - share)))
     rows = labelled.select(F.col(label).cast("double").alias("label"), *FEATURES)
-    rows = rows.withColumn("x", array_to_vector(F.array(*FEATURES))).cache()
+    rows = rows.repartition(FIT_PARTITIONS).withColumn("x", array_to_vector(F.array(*FEATURES))).cache()
     forest = RandomForestClassifier(featuresCol="x", numTrees=trees, maxDepth=depth, seed=seed,
                                     featureSubsetStrategy="onethird").fit(rows)
     rules = tree_rules(forest.toDebugString)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.passages import word_units
-from marketlake.llm.repeated import PIECE, mix, text_bytes
+from marketlake.llm.repeated import mix, text_pieces
 from marketlake.session import run_path
 
 BANDS, ROWS = 40, 6  # a pair of similarity 0.8 shares no band with a chance of 5 in a million
@@ -110,12 +110,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return spark.read.parquet(f"{path}/{name}")
 
     def sets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        raw, ends = text_bytes(batch["text"])
-        part = ends // PIECE
-        done = first = 0
-        for stop in np.r_[np.flatnonzero(np.diff(part)) + 1, len(ends)] if len(ends) else []:
-            yield from shingles(raw[done:ends[stop - 1]], ends[first:stop] - done, size)
-            first, done = stop, ends[stop - 1]
+        for raw, ends in text_pieces(batch["text"]):
+            yield from shingles(raw, ends, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,11 +20,14 @@ BLANK[[9, 10, 11, 12, 13, 32]] = True
 LAST = (1 << 63) - 1
 
 
-def word_units(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word: the sum of random numbers that stand for its bytes and their places."""
+def word_units(raw: np.ndarray, ends: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word: the sum of random numbers that stand for its bytes and their places.
+
+    Words end at the bytes that ``blank`` marks.
+    """
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    filled = ~BLANK[raw]
+    filled = ~blank[raw]
     opens = filled & np.r_[True, ~filled[:-1]]
     cuts = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(raw))]
     opens[cuts] = filled[cuts]

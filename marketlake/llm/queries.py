@@ -23,6 +23,7 @@ def source_weights() -> Column:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good text, learned from the labelled ones outside the held-out quarter."""
+    ship_python_code()
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = classifier.score_quality(read_documents(spark, data_dir), labels, ~held_out)

@@ -83,17 +83,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets[1:] - offsets[0]
 
 
+def text_pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``text_bytes``, for a few texts at a time."""
+    raw, ends = text_bytes(column)
+    part = ends // PIECE
+    first = done = 0
+    for stop in np.r_[np.flatnonzero(np.diff(part)) + 1, len(ends)] if len(ends) else []:
+        yield raw[done:ends[stop - 1]], ends[first:stop] - done
+        first, done = stop, ends[stop - 1]
+
+
 def pieces(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
     """(batch, first row, units, units per row) of a few rows at a time."""
     for batch in batches:
-        raw, ends = text_bytes(batch["text"])
-        part = ends // PIECE
-        stops = np.r_[np.flatnonzero(np.diff(part)) + 1, len(ends)] if len(ends) else []
-        first = done = 0
-        for stop in stops:
-            units, n = windows.units(raw[done:ends[stop - 1]], ends[first:stop] - done)
-            yield batch, first, units, n
-            first, done = stop, ends[stop - 1]
+        first = 0
+        for raw, ends in text_pieces(batch["text"]):
+            yield batch, first, *windows.units(raw, ends)
+            first += len(ends)
 
 
 def runs_of(units: np.ndarray, n: np.ndarray, windows: Windows):
