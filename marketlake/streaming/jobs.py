@@ -4,8 +4,8 @@ Each job takes a streaming DataFrame (see ``marketlake.sources.topics``), a sink
 checkpoint location, starts one query and returns its ``StreamingQuery`` without blocking. The
 checkpoint holds source offsets and window state, so a restarted query resumes where it stopped.
 Windowed aggregates run in append mode behind an event-time watermark: a window is emitted once,
-after the watermark passes its end, and rows arriving behind the watermark are dropped and
-counted (``numRowsDroppedByWatermark`` in the query progress).
+after the watermark passes its end, and rows arriving behind the watermark are dropped.
+``late_counts_query`` counts those rows, batch by batch, for as long as the stream lives.
 """
 
 from __future__ import annotations
@@ -104,6 +104,53 @@ def tick_dedup_query(ticks: DataFrame, sink_path: str, checkpoint: str, delay: s
     return _trigger(w, available_now, processing_time).start()
 
 
+def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Replace the partitions that ``df`` holds, so that a batch run again does not store its rows twice."""
+    (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions).parquet(path)
+    )
+
+
+LATE_COUNTS_SCHEMA = (
+    "received_from timestamp, watermark timestamp, n_ticks long, n_dropped long, latest_ms long, batch_id long"
+)
+
+
+def read_late_counts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LATE_COUNTS_SCHEMA).parquet(path)
+
+
+def late_counts_query(ticks: DataFrame, counts_path: str, checkpoint: str, delay_seconds: float = 5,
+                      available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Per micro-batch: all ticks, and those whose one-minute window had closed before the batch began.
+
+    Spark's own progress counts dropped groups, not rows, and forgets old batches. Here the watermark comes from
+    the stored counts of all earlier batches, so it also holds after a restart. Ticks with a NULL timestamp are
+    never late.
+    """
+    spark = ticks.sparkSession
+    spark.createDataFrame([], LATE_COUNTS_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(counts_path)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_late_counts(session, counts_path).where(F.col("batch_id") < batch_id)
+        latest = earlier.agg(F.max("latest_ms")).first()[0]
+        watermark = F.lit(None if latest is None else latest - int(delay_seconds * 1000)).cast("long")
+        window_end = (F.floor(F.unix_seconds("timestamp") / 60) + 1) * 60_000
+        counts = batch.agg(
+            F.min("received_at").alias("received_from"),
+            F.timestamp_millis(watermark).alias("watermark"),
+            F.count("*").alias("n_ticks"),
+            F.count_if(window_end <= watermark).alias("n_dropped"),
+            F.unix_millis(F.max("timestamp")).alias("latest_ms"),
+        )
+        _write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ["batch_id"])
+
+    w = ticks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).queryName("late_counts")
+    return _trigger(w, available_now, processing_time).start()
+
+
 class HistoryIngest:
     """``foreachBatch`` body that validates bar messages and stores them.
 
@@ -120,13 +167,6 @@ class HistoryIngest:
         self.quarantine_path = quarantine_path
         self.metrics_path = metrics_path
 
-    @staticmethod
-    def _write(df: DataFrame, path: str, partitions) -> None:
-        (
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions).parquet(path)
-        )
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = time.time()
@@ -142,13 +182,13 @@ class HistoryIngest:
         try:
             good = records.accepted_history(classified).withColumn("date", F.to_date("time"))
             good = good.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._write(good.hint("rebalance", "date"), self.history_path, ["date", "batch_id"])
+            _write_batch(good.hint("rebalance", "date"), self.history_path, ["date", "batch_id"])
             bad = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "position", "reason",
                 F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
                 "published_at",
             ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._write(bad.hint("rebalance"), self.quarantine_path, ["batch_id"])
+            _write_batch(bad.hint("rebalance"), self.quarantine_path, ["batch_id"])
         finally:
             classified.unpersist()
         counts = {**seen.get, **checked.get}
@@ -156,7 +196,7 @@ class HistoryIngest:
             [(batch_id, counts["messages"], counts["rows_stored"], counts["rows_rejected"], int((time.time() - start) * 1000))],
             "batch_id long, messages long, rows_stored long, rows_rejected long, duration_ms long",
         )
-        self._write(metrics.coalesce(1), self.metrics_path, ["batch_id"])
+        _write_batch(metrics.coalesce(1), self.metrics_path, ["batch_id"])
 
 
 def history_ingest_query(messages: DataFrame, history_path: str, quarantine_path: str, metrics_path: str,
@@ -175,25 +215,3 @@ def read_json_messages(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder of JSON messages written by the stats jobs."""
     raw = spark.read.text(path)
     return raw.select(F.from_json("value", schema).alias("r")).select("r.*")
-
-
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows dropped behind the watermark over the query's recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
-
-
-PROGRESS_SCHEMA = "batch_id long, input_rows long, dropped_late long, watermark string, duration_ms long"
-
-
-def progress_frame(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """The query's recent micro-batches: input rows, rows dropped behind the watermark, watermark."""
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in (p.get("stateOperators") or []))
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped,
-                     (p.get("eventTime") or {}).get("watermark"), int((p.get("durationMs") or {}).get("triggerExecution", 0))))
-    return spark.createDataFrame(rows, PROGRESS_SCHEMA)

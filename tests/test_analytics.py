@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlake.operators import analytics
+from marketlake.operators import analytics, quality
 from marketlake.plans import ticks
 from marketlake.schemas import TICKS
 from marketlake.sources.tables import read_table
@@ -120,3 +120,10 @@ def test_extras_key_profile_matches_python(spark, odd):
             values.setdefault(k, set()).add(_canonical(v))
     got = {r["field"]: (r["n_rows"], r["distinct_values"]) for r in history.extras_key_profile(spark, odd).collect()}
     assert got == {k: (n_rows[k], len(values[k])) for k in n_rows}
+
+
+def test_extras_are_compared_by_value(spark):
+    rows = [('{"a": 9007199254740993, "b": 100, "c": 1e-30}',), ('{"a": 9007199254740992, "b": 1e2, "c": 2e-30}',),
+            ('{"a": 9007199254740992.0, "b": 100.0, "c": 1e30}',)]
+    profile = quality.extras_key_profile(spark.createDataFrame(rows, "additional_data string")).collect()
+    assert {r["field"]: r["distinct_values"] for r in profile} == {"a": 2, "b": 1, "c": 3}

@@ -57,16 +57,30 @@ def test_tumbling_windows_emit_once_after_watermark(spark, tmp_path):
     assert ("10:00", "BBB", 7.0, 5) in after_two
     assert [r for r in after_two if r[1] == "AAA"] in ([], [("10:00", "AAA", 20.0, 6)])
     write_step(spark, src, 2, STEPS[2])
-    q = run_tumbling(spark, src, out)
+    run_tumbling(spark, src, out)
     final = emitted(spark, out)
     # A restart from the checkpoint neither repeats nor loses windows.
     assert len(final) == len(set(final))
     keys = {(w, s) for w, s, _, _ in final}
     assert keys == {("10:00", "AAA"), ("10:00", "BBB"), ("10:01", "AAA")}
     assert ("10:01", "AAA", 50.0, 10) in final
-    assert jobs.dropped_rows(q) >= 0
-    progress = jobs.progress_frame(spark, q).collect()
-    assert progress and all(r["dropped_late"] >= 0 for r in progress)
+
+
+def test_late_ticks_are_counted_one_by_one_across_restarts(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    undated = (0, None, "AAA", 1.0, 1, T("10:09:00"))
+    steps = [
+        [tick("10:00:00", "AAA", 10, 1), tick("10:02:05.000999", "AAA", 20, 2)],
+        [tick("10:01:10", "AAA", 30, 3)] * 7 + [tick("10:02:00", "AAA", 5, 1), undated],
+        [tick("10:01:59", "BBB", 1, 1), tick("10:02:59", "BBB", 1, 1)],
+    ]
+    for i, step in enumerate(steps):
+        write_step(spark, src, i, step)
+        ticks = topics.read_ticks(spark, src, streaming=True, options={"recursiveFileLookup": "true"})
+        jobs.late_counts_query(ticks, out + "/counts", out + "/ck", available_now=True).awaitTermination()
+    counts = jobs.read_late_counts(spark, out + "/counts").orderBy("batch_id").collect()
+    assert [(r["n_ticks"], r["n_dropped"]) for r in counts] == [(2, 0), (9, 7), (2, 1)]
+    assert [r["watermark"] for r in counts] == [None, T("10:02:00"), T("10:02:00")]
 
 
 def test_sliding_windows_from_messages(spark, tmp_path):
