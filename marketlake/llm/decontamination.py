@@ -2,7 +2,8 @@
 
 The items form an inverted index with BM25 weights. Every passage of every document is a query; upper bounds
 per block of items (block-max) leave out the blocks that cannot reach the threshold, and the retrieved items
-are confirmed by the overlap of their question and of their answer with the document.
+are confirmed by the overlap of their question and of their answer with the document. Words count for a question
+if they follow each other in its order, so single words may be changed, added or missing.
 """
 
 from __future__ import annotations
@@ -44,6 +45,23 @@ def grams(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
+def aligned(item: list[int], words: list[int]) -> int:
+    """The most words of ``item`` that occur in ``words`` in the same order, whatever stands between them.
+
+    The bits of a whole number hold one row of the table of longest common subsequences.
+    """
+    places: dict[int, int] = defaultdict(int)
+    for i, w in enumerate(item):
+        places[w] |= 1 << i
+    full = (1 << len(item)) - 1
+    row = full
+    for w in words:
+        if w in places:
+            here = row & places[w]
+            row = (row + here) | (row - here)
+    return len(item) - (row & full).bit_count()
+
+
 class ItemIndex:
     """BM25 index; an item's weights are divided by their sum, so a score is the share of the item found."""
 
@@ -83,12 +101,12 @@ class ItemIndex:
         self.rest = np.zeros(blocks, np.float32)
         np.maximum.at(self.rest, np.arange(len(bags)) // BLOCK, common)
 
-    def candidates(self, words: np.ndarray, least: float) -> dict[int, float]:
-        """Items (by number) with a score of ``least`` or more in some passage, and their best score.
+    def candidates(self, words: np.ndarray, least: float) -> dict[int, tuple[float, list[int]]]:
+        """Items (by number) with a score of ``least`` or more in some passage: the best score, and where these begin.
 
         Passages are two neighbouring chunks as long as the longest item, so each item fits into one.
         """
-        found: dict[int, float] = {}
+        found: dict[int, tuple[float, list[int]]] = {}
         at = np.flatnonzero(self.rare[words])
         if not len(at):
             return found
@@ -106,7 +124,8 @@ class ItemIndex:
             score = np.bincount(number, np.concatenate([self.weights[t] for t in present]))
             for n in np.flatnonzero(score >= least).tolist():
                 if reach[k, n // BLOCK]:
-                    found[n] = max(found.get(n, 0.0), float(score[n]))
+                    best, begins = found.get(n, (0.0, []))
+                    found[n] = max(best, float(score[n])), [*begins, begin]
         return found
 
 
@@ -116,7 +135,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 class TermNumbers(dict):
-    """Numbers of raw words in the index's vocabulary, remembered per word."""
+    """Numbers of raw words in the index's vocabulary, remembered per word; -1 for mere punctuation."""
 
     def __init__(self, vocabulary: dict[str, int]) -> None:
         super().__init__()
@@ -125,7 +144,8 @@ class TermNumbers(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        n = self[word] = self.vocabulary.get(word.strip(PUNCTUATION), len(self.vocabulary))
+        word_only = word.strip(PUNCTUATION)
+        n = self[word] = self.vocabulary.get(word_only, len(self.vocabulary)) if word_only else -1
         return n
 
 
@@ -134,8 +154,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                slice_rows: int = 20_000) -> DataFrame:
     """One row per document and test item that it contains: doc_id, item_id, score and overlaps.
 
-    ``question`` is the least share of the question's five-word sequences in the document, ``answer`` that of
-    the answer's words near them. NULL and empty texts or items match nothing. Repeated rows are reported
+    ``question`` is the least share of the question in the document: of its words, in order within one passage, or of
+    its five-word sequences anywhere. If a single edit takes more than that from a short question, the words of its
+    answer count with it. ``answer`` is the least share of the answer's words in the document. NULL and empty texts or items match nothing. Repeated rows are reported
     each. The index holds ``slice_rows`` items at most; with more items, the documents are read once for each slice.
     """
     items = items.where(items[item_key].isNotNull() & items[item_text].isNotNull()).select(
@@ -159,6 +180,7 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, least: float, q
             answer: float) -> Iterator[pa.RecordBatch]:
     numbers = TermNumbers(index.vocabulary)
     asked = [grams(q) for _, q, _ in index.parts]
+    ordered = [[index.vocabulary[w] for w in (q if len(q) - 1 >= question * len(q) else q + a)] for _, q, a in index.parts]
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -167,17 +189,23 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, least: float, q
                 continue
             raw = text.lower().split()
             ids = np.fromiter(map(numbers.__getitem__, raw), np.int64, len(raw))
+            ids = ids[ids >= 0]
             found = index.candidates(ids, least)
             if not found:
                 continue
             words = [w for w in (x.strip(PUNCTUATION) for x in raw) if w]
             there: dict[int, set] = {}
-            for n, score in found.items():
+            for n, (score, begins) in found.items():
                 item, q, a = index.parts[n]
                 size = min(GRAM, len(q))
                 if size not in there:
                     there[size] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
                 q_share = len(asked[n] & there[size]) / len(asked[n])
+                if q_share < 1:
+                    # Added words may push an item's end out of its passage, so a quarter more is read.
+                    reach = 2 * index.span + len(ordered[n]) // 4
+                    most = max(aligned(ordered[n], ids[b:b + reach].tolist()) for b in begins)
+                    q_share = max(q_share, most / len(ordered[n]))
                 a_share = len(set(a) & set(words)) / len(set(a)) if a else 1.0
                 if q_share >= question and a_share >= answer:
                     rows.append((doc, item, score, q_share, a_share))
