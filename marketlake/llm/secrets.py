@@ -48,13 +48,13 @@ CLASSES = (
     CharClass(r"^[A-Za-z0-9]+$", 3.7),
     CharClass(r".", 3.9),
 )
-# Identifiers and samples that are no secrets: UUIDs, runs of one character, alphabets, documented example keys.
+# Identifiers and samples that are no secrets: UUIDs, runs of one character, separator lines, alphabets, documented example keys.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(.)\1+$",
     r"(?i)abcdefghijkl",
     r"(?i)example|placeholder|changeme",
-    r"^(-+|=+|_+)",
+    r"^[-=_]+$",
 )
 
 
