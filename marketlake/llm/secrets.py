@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,17 +33,19 @@ WINDOW = 20
 
 @dataclass(frozen=True)
 class CharClass:
-    """Candidates that match ``pattern`` are random from ``bits`` per character in some window."""
+    """Candidates that match ``pattern`` are random from ``bits`` per character in some window of ``width``."""
 
     pattern: str
     bits: float
+    width: int = WINDOW
 
 
-# The first class that fits decides. Letters alone are words or names in most texts.
+# The first class that fits decides. Letters alone are words or names in most texts, and only longer windows tell
+# those from random letters.
 CLASSES = (
     CharClass(r"^[0-9]+$", 3.2),
     CharClass(r"^([0-9a-f]+|[0-9A-F]+)$", 3.2),
-    CharClass(r"^([a-z_-]+|[A-Z_-]+|[A-Za-z][a-z_-]+)$", 4.4),
+    CharClass(r"^([a-z_-]+|[A-Z_-]+|[A-Za-z][a-z_-]+)$", 4.1, 32),
     CharClass(r"^[A-Za-z0-9]+$", 3.7),
     CharClass(r".", 3.9),
 )
@@ -88,25 +89,26 @@ def spans(text: Column, form: Format, rank: int, accept=None) -> Column:
     return F.when(text.rlike(form.pattern), F.aggregate(found, zero, step, lambda s: s["spans"])).otherwise(none)
 
 
-def window_entropy(text: Column, width: int = WINDOW) -> Column:
+def window_entropy(text: Column, width: int | Column = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``width`` consecutive characters.
 
     Only the counts of the character that enters and of the one that leaves change, so each step updates
     the sum of count * log2(count) by those two.
     """
+    width = F.lit(width)
     weight = lambda k: F.when(k > 1, k * F.log2(k.cast("double"))).otherwise(F.lit(0.0))
     count = lambda s, c: F.length(s) - F.length(F.replace(s, c, F.lit("")))
 
     def step(state: Column, c: Column) -> Column:
         full = F.length(state["window"]) == width
         gone = F.substring(state["window"], 1, 1)
-        rest = F.when(full, F.substring(state["window"], 2, width)).otherwise(state["window"])
+        rest = F.when(full, F.substring(state["window"], F.lit(2), width)).otherwise(state["window"])
         before = count(state["window"], gone)
         left = state["sum"] - F.when(full, weight(before) - weight(before - 1)).otherwise(F.lit(0.0))
         there = count(rest, c)
         total = left + weight(there + 1) - weight(there)
         grown = F.concat(rest, c)
-        bits = F.when(F.length(grown) == width, F.lit(math.log2(width)) - total / width).otherwise(F.lit(0.0))
+        bits = F.when(F.length(grown) == width, F.log2(width.cast("double")) - total / width).otherwise(F.lit(0.0))
         return F.struct(grown.alias("window"), total.alias("sum"), F.greatest(state["best"], bits).alias("best"))
 
     zero = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
@@ -117,10 +119,11 @@ def looks_random(candidate: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | candidate.rlike(pattern)
-    least = F.lit(CLASSES[-1].bits)
+    limits = lambda c: F.struct(F.lit(c.bits).alias("bits"), F.lit(c.width).alias("width"))
+    least = limits(CLASSES[-1])
     for c in reversed(CLASSES[:-1]):
-        least = F.when(candidate.rlike(c.pattern), F.lit(c.bits)).otherwise(least)
-    return ~allowed & (window_entropy(candidate) >= least)
+        least = F.when(candidate.rlike(c.pattern), limits(c)).otherwise(least)
+    return ~allowed & _let(least, lambda x: window_entropy(candidate, x["width"]) >= x["bits"])
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
