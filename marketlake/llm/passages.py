@@ -46,10 +46,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """``key``, ``n_words``, ``kept`` (the words left, joined by blanks) and ``n_removed`` of every row.
 
     A word goes if a window of ``length`` words around it also starts in a row with a smaller ``key``, an integer;
-    windows are judged on the input. NULL keys come last. NULL and shorter texts lose nothing. Rows that
-    repeat a key and its text are treated alike and don't count as copies of each other.
+    windows are judged on the input. NULL keys come last. NULL and shorter texts lose nothing. Rows with equal keys,
+    or without one, don't count as copies of each other.
     """
-    texts = docs.select(F.coalesce(docs[key].cast("long"), F.lit(LAST)).alias("doc"), docs[text].alias("text"))
+    # Keys may be missing or repeated, so they only say which row is earlier.
+    texts = docs.select(F.xxhash64(docs[key], docs[text]).alias("doc"),
+                        F.coalesce(docs[key].cast("long"), F.lit(LAST)).alias("rank"), docs[text].alias("text"))
     found = repeated_windows(texts, Windows(word_units, length, gram), earlier=True, bits=bits)
     runs = by_document(found)
 
@@ -65,9 +67,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 kept.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g) if size else b" ".join(words))
             n = np.array(counts, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(kept, pa.binary()).cast(pa.string()), *map(pa.array, n.T)],
-                ["doc", "kept", "n_words", "n_removed"])
+                [batch["rank"], pa.array(kept, pa.binary()).cast(pa.string()), *map(pa.array, n.T)],
+                ["rank", "kept", "n_words", "n_removed"])
 
-    cleaned = texts.join(runs, "doc", "left").select("doc", "text", "runs").mapInArrow(
-        cut, "doc long, kept string, n_words long, n_removed long")
-    return cleaned.select(F.nullif("doc", F.lit(LAST)).alias(key), "kept", "n_words", "n_removed")
+    cleaned = texts.join(runs, "doc", "left").select("rank", "text", "runs").mapInArrow(
+        cut, "rank long, kept string, n_words long, n_removed long")
+    return cleaned.select(F.nullif("rank", F.lit(LAST)).alias(key), "kept", "n_words", "n_removed")

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from marketlake.session import run_path
 
-RUNS = "doc long, start int, length int, gram long, content long"
-WINDOWS = "doc long, start int, gram long"
+RUNS = "start int, length int, gram long, content long"
+WINDOWS = "start int, gram long"
 TOP = np.uint64(2**64 - 1)
 PIECE = 400_000  # units handled at once
 
@@ -193,11 +193,13 @@ def cell(grams: np.ndarray, salt: int, bits: int) -> np.ndarray:
 def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, bits: int = 27) -> DataFrame:
     """Runs of windows that occur elsewhere: ``doc``, ``start`` and ``length`` (in windows).
 
-    ``docs`` has ``doc`` (a unique number) and ``text``. With ``earlier``, only windows count that also occur in a
-    document with a smaller number; otherwise any other occurrence counts, in the same text too. ``bits`` sets
+    ``docs`` has ``doc`` (a number of its own for each text) and ``text``. With ``earlier``, only windows count that
+    also occur in a document with a smaller ``rank``, a further column; otherwise any other occurrence counts, in the same text too. ``bits`` sets
     the size of the sketch; a sketch too small for the corpus sends more runs on to the exact steps but changes
     no result.
     """
+    names = ["doc", "rank"] if earlier else ["doc"]
+    typed = "".join(f"{n} long, " for n in names)
     flags = docs.sparkSession.sparkContext.broadcast(sketch(docs, windows, bits).tobytes())
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +212,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
                 often &= (table[salt][c >> 3] >> (7 - (c & 7)).astype(np.uint8)) & 1 == 1
             row, start, length, gram, at = (x[often] for x in (row, start, length, gram, at))
             content = mix(whole[at], whole[at + length - 1]) + length.astype(np.uint64)
-            yield _batch(batch, first, row, start=start.astype(np.int32), length=length.astype(np.int32),
+            yield _batch(batch, names, first, row, start=start.astype(np.int32), length=length.astype(np.int32),
                          gram=gram.view(np.int64), content=content.view(np.int64))
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,20 +226,20 @@ def repeated_windows(docs: DataFrame, windows: Windows, earlier: bool = False, b
             good = start < count[row]
             row, start = row[good], start[good]
             ids = whole[(np.cumsum(n) - n)[row] + start]
-            yield _batch(batch, first, row, start=start.astype(np.int32), gram=ids.view(np.int64))
+            yield _batch(batch, names, first, row, start=start.astype(np.int32), gram=ids.view(np.int64))
 
     # Read three times below, so it is written once; it holds runs of repeated text only.
     path = run_path(docs.sparkSession, "repeated-runs")
-    _known(docs.select("doc", "text").mapInArrow(runs, RUNS), earlier).write.parquet(path)
+    _known(docs.select(*names, "text").mapInArrow(runs, typed + RUNS), earlier).write.parquet(path)
     known = docs.sparkSession.read.parquet(path)
     mixed = known.where(~F.col("same"))
-    kinds = mixed.groupBy("content").agg(F.count("*").alias("times"), F.min(F.struct("doc", "start")).alias("first"))
+    kinds = mixed.groupBy("content").agg(F.count("*").alias("times"), F.min(F.struct("rank") if earlier else F.struct("doc", "start")).alias("first"))
     mixed = mixed.join(kinds, "content")
-    settled = F.col("first.doc") < F.col("doc") if earlier else F.col("times") > 1
+    settled = F.col("first.rank") < F.col("rank") if earlier else F.col("times") > 1
     remains = ~settled if earlier else F.col("first") == F.struct("doc", "start")
     open_runs = by_document(mixed.where(remains))
     # All columns take part, so that a caller who joins the same rows again shares this shuffle of the texts.
-    singles = _known(docs.join(open_runs, "doc").mapInArrow(single, WINDOWS), earlier)
+    singles = _known(docs.join(open_runs, "doc").mapInArrow(single, typed + WINDOWS), earlier)
     columns = ["doc", "start", "length"]
     return known.where("same and repeated").select(columns).unionAll(mixed.where(settled).select(columns)).unionAll(singles.where("repeated").select(columns))
 
@@ -261,9 +263,11 @@ def covered(size: int, start: np.ndarray, length: np.ndarray, width: int) -> np.
     return np.cumsum(edges)[:size] > 0
 
 
-def _batch(batch: pa.RecordBatch, first: int, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    doc = batch["doc"].to_numpy(zero_copy_only=False)[first + row] if len(row) else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), *map(pa.array, columns.values())], ["doc", *columns])
+def _batch(batch: pa.RecordBatch, names: list[str], first: int, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """``columns``, after the columns ``names`` of the rows that they belong to."""
+    own = [batch[n].to_numpy(zero_copy_only=False)[first + row] if len(row) else np.zeros(0, np.int64) for n in names]
+    return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in own), *map(pa.array, columns.values())],
+                                      [*names, *columns])
 
 
 def _known(runs: DataFrame, earlier: bool) -> DataFrame:
@@ -275,13 +279,14 @@ def _known(runs: DataFrame, earlier: bool) -> DataFrame:
     single = "content" not in runs.columns
     sums = [F.count("*").alias("times")]
     if earlier:
-        sums.append(F.min("doc").alias("least"))
+        sums.append(F.min("rank").alias("least"))
     if not single:
         sums += [F.min("content").alias("low"), F.max("content").alias("high")]
     groups = runs.groupBy("gram").agg(*sums).where("times > 1")
     same = F.lit(True) if single else F.col("low") == F.col("high")
     groups = groups.select("gram", same.alias("same"), *(["least"] if earlier else []))
-    counts = F.col("least") < F.col("doc") if earlier else F.lit(True)
+    counts = F.col("least") < F.col("rank") if earlier else F.lit(True)
     length = F.lit(1).alias("length") if single else F.col("length")
     content = [] if single else ["content"]
-    return runs.join(groups, "gram").select("doc", "start", length, *content, "same", counts.alias("repeated"))
+    rank = ["rank"] if earlier else []
+    return runs.join(groups, "gram").select("doc", *rank, "start", length, *content, "same", counts.alias("repeated"))
