@@ -1,7 +1,7 @@
 """Prepare a training corpus: filter, remove near copies and test items, mix the sources, and deal out shards.
 
 Each stage takes the documents that the stage before it kept and returns them with the same columns; the last
-one adds ``shard`` and ``slot``.
+one adds ``shard`` and ``slot``. Ids may be missing or repeated, so no stage tells documents apart by them.
 """
 
 from __future__ import annotations
@@ -20,25 +20,33 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the least id."""
+    """One document of each group of near copies, the one with the least id; missing ids come last."""
     ship_python_code()
-    copies = neardup.group_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Written, so that every later read sees the same numbers.
+    path = run_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = neardup.group_near_duplicates(rows.select("row", "doc.text"), key="row")
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Only documents that hold no benchmark item."""
     ship_python_code()
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    leaks = decontamination.find_leaks(hashed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="text_hash")
+    return hashed.join(leaks.select(F.col("doc_id").alias("text_hash")).distinct(), "text_hash", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them: not at all, once or twice."""
-    sizes = docs.select("doc_id", "source", F.size(texts.words(F.col("text"))).alias("n_words"))
-    mixed = mixing.mix(sizes, F.col("n_words"), source_weights(), share=1.5).where("copies > 0").select("doc.doc_id", "copies")
-    taken = docs.join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(docs.columns)
+    # Documents with one id are drawn independently of each other.
+    rows = docs.withColumn("draw", F.xxhash64("doc_id", "text"))
+    mixed = mixing.mix(rows, F.size(texts.words(F.col("text"))), source_weights(), share=1.5, key="draw")
+    taken = mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("doc.*").select(docs.columns)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
