@@ -1,8 +1,7 @@
 """Remove long byte strings that occur more than once in the corpus.
 
-The method is that of suffix sorting by bucket refinement: short grams form the first buckets, and each step
-refines them by the bucket found at a later offset, doubling the compared length until it is reached. Only
-places whose first bucket holds several suffixes are refined (see ``repeated``).
+Suffixes are not sorted. Every string of the asked length is hashed where it stands, and only those whose least
+short gram occurs several times are compared across the corpus (see ``repeated``).
 """
 
 from __future__ import annotations
