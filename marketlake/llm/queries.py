@@ -8,14 +8,19 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (classifier, decontamination, mixing, neardup, passages, rules, secrets, sharding, suffixes,
-                            texts, tokens)
+from marketlake.llm import (alignment, classifier, decontamination, mixing, neardup, negatives, passages, rules, secrets,
+                            sequences, sharding, suffixes, texts, tokens)
 from marketlake.llm.texts import read_documents
 from marketlake.session import run_path, ship_python_code
 
 SHARDS = 24
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def source_weights() -> Column:
     """Sources, ordered by name, weigh 3, 1, 2 and so on again."""
     return F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("rank") % 3)
@@ -40,7 +45,7 @@ def token_blocks(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     """Write all documents as packed token ids, read the set back, and give each document's place and checksum."""
     ship_python_code()
     path = run_path(spark, "tokens")
-    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    file = tokenizer or tokenizer_file("word_bpe_49k.json")
     tokens.write_tokens(read_documents(spark, data_dir), path, file, end_id=2)
     return tokens.map_documents(spark, path, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
 
@@ -98,3 +103,37 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_python_code()
     grouped = neardup.group_near_duplicates(read_documents(spark, data_dir), size=2)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in training sequences of 2048 token ids: each piece with its checksum and place."""
+    ship_python_code()
+    file = tokenizer or tokenizer_file("word_bpe_49k.json")
+    pieces = sequences.pack_documents(read_documents(spark, data_dir), file, end_id=0, size=2048)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, byte_tokenizer: str | None = None,
+                   piece_tokenizer: str | None = None) -> DataFrame:
+    """How two tokenizers' ids match in every document, and how usual its links are in the whole corpus."""
+    ship_python_code()
+    path = run_path(spark, "aligned")
+    found = alignment.align(read_documents(spark, data_dir), byte_tokenizer or tokenizer_file("byte_bpe_50k.json"),
+                            piece_tokenizer or tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found.withColumn("groups_sha256", digest).drop("groups").write.option("compression", "zstd").parquet(path)
+    rated = alignment.rate_links(spark.read.parquet(path))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, its nearest ones with its label, and nearly as near ones with another label."""
+    ship_python_code()
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    # Components that are not finite stay so, and their rows are left out.
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)).cast("double"))
+    rows = vectors.select("vec_id", whole.alias("embedding"), label.alias("label"))
+    found = negatives.mine_negatives(rows, F.col("vec_id") % 100 == 0)
+    score = lambda name: F.col(name).cast("long").alias(name)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", score("positive_score"), score("negative_score"))

@@ -7,8 +7,10 @@ files of finished tasks alone, on any store, so a lost executor leaves no half-w
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from marketlake.llm import packing
 RUNS = "part int, first long, doc_ids array<long>, lengths array<long>, blocks binary, block_index binary"
 RUN_IDS = 1 << 20  # token ids in a row of the set, unless one document has more
 MARK = "\x01"
-REMEMBERED = 400_000  # words
+REMEMBERED = 600_000  # words
 
 
 class WordEncoder:
@@ -37,16 +39,20 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark = self._ids(MARK)
-        self._forget()
+        self.numbers: dict[str, int] = {"": 0}
+        self.ids, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.table = None
 
     def _ids(self, text: str) -> list[int]:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return encoded.ids
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {"": 0}
-        self.ids, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        self.table = None
+        """Drop the words learned last: frequent words are learned early."""
+        flat, start, lengths = self.table
+        keep = REMEMBERED // 2
+        self.numbers = dict(islice(self.numbers.items(), keep))
+        self.ids, self.lengths, self.table = [flat[:start[keep]]], [lengths[:keep]], None
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if MARK not in w]
@@ -79,8 +85,8 @@ class WordEncoder:
         new = list(set(chain.from_iterable(split)).difference(self.numbers))
         if new or self.table is None:
             self._learn(new)
-            lengths = np.concatenate(self.lengths)
-            self.table = np.concatenate(self.ids), np.cumsum(lengths) - lengths, lengths
+            flat, lengths = np.concatenate(self.ids), np.concatenate(self.lengths)
+            self.ids, self.lengths, self.table = [flat], [lengths], (flat, np.cumsum(lengths) - lengths, lengths)
         flat, start, lengths = self.table
         get = self.numbers.__getitem__
         ends = np.cumsum([len(w) for w in split])
@@ -91,6 +97,17 @@ class WordEncoder:
         return ids, np.diff(np.r_[0, upto[ends - 1]])
 
 
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which knows the words of the tasks before."""
+    # A function that is sent to workers by value gets new globals for each task; modules stay.
+    kept = sys.modules.setdefault("marketlake_encoders", types.ModuleType("marketlake_encoders"))
+    encoders = kept.__dict__.setdefault("encoders", {})
+    if definition not in encoders:
+        encoders.clear()
+        encoders[definition] = WordEncoder(definition)
+    return encoders[definition]
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Write the token ids of all documents to the new folder ``path``, each document closed by ``end_id``.
 
@@ -102,11 +119,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = WordEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, first = worker_encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, counts = [], []
             keys = batch["key"].to_pylist()
-            for at in _slices(batch["text"]):
+            for at in slices(batch["text"]):
                 some, n = encoder.encode([t or "" for t in batch["text"].slice(*at).to_pylist()])
                 ends = np.cumsum(n)
                 ids.append(np.insert(some, ends, end_id))
@@ -132,7 +149,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     rows.mapInArrow(encode, RUNS).write.option("compression", "none").parquet(path)
 
 
-def _slices(column: pa.Array, characters: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, characters: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """(offset, rows) of pieces with about ``characters`` bytes, so that work space stays bounded."""
     size = np.array([len(x.as_buffer() or b"") if x.is_valid else 0 for x in column], np.int64)
     piece = np.cumsum(size) // characters
