@@ -10,20 +10,21 @@ over the edge of a piece are put together from the pieces' cuts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from marketlake.llm.tokens import slices
+from marketlake.llm.tokens import WordTable, slices, split_words, worker_object
 
 PIECE = 1 << 16  # ends in a piece of the merge
-PAIR = 1 << 20  # more than the ids of a vocabulary
+PAIR = 1 << 20  # more than the ids of a vocabulary; a batch has fewer than 2^23 texts
 LINKED = 1 << 22  # links that are written out at a time
 
 
@@ -58,16 +59,42 @@ def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nd
 
 
 class Vocabulary:
-    """Bytes of each id, and the ids of texts."""
+    """A tokenizer that reads a text with a blank before it: ``encode`` gives ids, ``spelled`` the bytes of each id.
 
-    def __init__(self, spelled: list[bytes], encode) -> None:
+    A text is encoded at once or word by word, whichever is sure to give the ids of the whole text.
+    """
+
+    def __init__(self, spelled: list[bytes], encode: Callable[[str], list[int]], last: str) -> None:
         self.spelled, self.encode = spelled, encode
         self.lengths = np.array([len(s) for s in spelled])
-        self.ids = [str(i) for i in range(len(spelled))]
+        # Each id as text: with a comma, with ``last`` (at the end of its side of a group), and alone (end of a text).
+        self.written = pa.array([str(i) + end for end in (",", last, "") for i in range(len(spelled))])
+        self.words = WordTable(self._learn)
+
+    def _spell(self, text: str) -> list[int]:
+        """The ids of a text; none where their bytes differ from it."""
+        ids = self.encode(text)
+        return ids if b"".join(map(self.spelled.__getitem__, ids)) == b" " + text.encode() else []
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found, lengths = [], []
+        for i in range(0, len(words), 500):
+            some = words[i:i + 500]
+            ids = np.array([], np.int64)
+            if all(w and not w[0].isspace() and not w[-1].isspace() for w in some):
+                ids = np.array(self._spell(" ".join(some)), np.int64)
+            ends = np.cumsum([len(w.encode()) + 1 for w in some])
+            n = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")
+            if not len(ids) or (np.cumsum(self.lengths[ids])[n - 1] != ends).any():
+                each = [self._spell(w) for w in some]
+                ids, n = np.array([i for ids in each for i in ids], np.int64), np.cumsum([len(ids) for ids in each])
+            found.append(ids.astype(np.uint32))
+            lengths.append(np.diff(n, prepend=0))
+        return np.concatenate(found), np.concatenate(lengths)
 
 
 def byte_level(definition: str) -> Vocabulary:
-    """A byte-level ``tokenizers`` vocabulary, which reads a text with a blank before it."""
+    """A byte-level ``tokenizers`` vocabulary."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -84,11 +111,11 @@ def byte_level(definition: str) -> Vocabulary:
         (encoded,) = tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)
         return encoded.ids
 
-    return Vocabulary(spelled, encode)
+    return Vocabulary(spelled, encode, "|")
 
 
 def piece_level(model: bytes) -> Vocabulary:
-    """A ``sentencepiece`` vocabulary, which puts a blank before each text itself."""
+    """A ``sentencepiece`` vocabulary, which puts the blank before each text itself."""
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
@@ -98,7 +125,11 @@ def piece_level(model: bytes) -> Vocabulary:
         return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
     spelled = [spell(processor.id_to_piece(i)) for i in range(processor.get_piece_size())]
-    return Vocabulary(spelled, lambda text: processor.encode(text, num_threads=1))
+    return Vocabulary(spelled, lambda text: processor.encode(text, num_threads=1), ";")
+
+
+# Neither kind of vocabulary joins characters across a single blank, but both may join several blanks.
+JOINED_BLANKS = r"^ |  |[\s\pZ\x1c-\x1f\x{85}] ([\s\pZ\x1c-\x1f\x{85}]|$)| $"
 
 
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,79 +138,95 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def _repeats(ids: np.ndarray, size: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, id and how often it occurs there. Only in ``long`` groups are equal ids put together."""
+    group = np.repeat(np.arange(len(size)), size)
+    key, n = group * PAIR + ids, np.ones(len(ids), np.int64)
+    if long.any():
+        merged, times = np.unique(key[long[group]], return_counts=True)
+        key, n = np.r_[key[~long[group]], merged], np.r_[n[~long[group]], times]
+        order = np.argsort(key // PAIR, kind="stable")
+        key, n = key[order], n[order]
+    return key // PAIR, key % PAIR, n
+
+
+def _sums(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order with the sums of their ``n``."""
+    if (n == 1).all():
+        return np.unique(key, return_counts=True)
+    distinct, place = np.unique(key, return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, place, n)
+    return distinct, total
+
+
 class Alignment:
     """The tokens of some texts, one after another, with their groups."""
 
-    def __init__(self, texts: list[str | None], a: Vocabulary, b: Vocabulary) -> None:
-        ids_a, ids_b = [], []
-        for text in texts:
-            x, y = (a.encode(text), b.encode(text)) if text else ([], [])
-            if text:
-                expected = b" " + text.encode()
-                if b"".join(map(a.spelled.__getitem__, x)) != expected or b"".join(map(b.spelled.__getitem__, y)) != expected:
-                    x, y = [], []
-            ids_a.append(x)
-            ids_b.append(y)
-        self.n_a, self.n_b = (np.array([len(x) for x in ids]) for ids in (ids_a, ids_b))
-        self.a, self.b = (np.array([i for x in ids for i in x], np.int64) for ids in (ids_a, ids_b))
+    def __init__(self, texts: pa.Array, a: Vocabulary, b: Vocabulary) -> None:
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, JOINED_BLANKS).to_numpy(zero_copy_only=False)
+        words, order, n = split_words(pc.if_else(pa.array(whole), "", texts))
+        # A text that must be encoded at once is a word of its own.
+        rows = np.flatnonzero(whole)
+        order = order.copy()
+        order[(np.cumsum(n) - n)[rows]] = len(words) + np.arange(len(rows))
+        words += texts.take(pa.array(rows)).to_pylist()
+        word_text = np.repeat(np.arange(len(n)), n)
+        sides = [v.words.take(words, order) for v in (a, b)]
+        wrong = np.zeros(len(n), bool)
+        for _, length in sides:
+            wrong[word_text[length == 0]] = True
+        wrong |= pc.equal(texts, "").to_numpy(zero_copy_only=False)
+        ids, counts = [], []
+        for found, length in sides:
+            text = np.repeat(word_text, length)
+            ids.append(found[~wrong[text]].astype(np.int64))
+            counts.append(np.where(wrong, 0, np.bincount(text, minlength=len(n))))
+        (self.a, self.b), (self.n_a, self.n_b) = ids, counts
         # Texts lie one after another, so each ends with a cut and no group reaches from one into the next.
         cut_a, cut_b = common_ends(np.cumsum(a.lengths[self.a]), np.cumsum(b.lengths[self.b]))
         self.size_a, self.size_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
-        self.first_a, self.first_b = cut_a + 1 - self.size_a, cut_b + 1 - self.size_b
+        self.last_a, self.last_b = cut_a, cut_b
         ends = np.searchsorted(cut_a, np.cumsum(self.n_a) - 1, side="right")
         self.n_groups = np.diff(ends, prepend=0)
-        self.text = np.repeat(np.arange(len(texts)), self.n_groups)
+        self.text = np.repeat(np.arange(len(n)), self.n_groups)
 
-    def written(self, a: Vocabulary, b: Vocabulary) -> list[str]:
+    def written(self, a: Vocabulary, b: Vocabulary) -> pa.Array:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
-        group_a, nth_a = _spread(self.size_a)
-        group_b, nth_b = _spread(self.size_b)
-        before_a, before_b = self.first_a, self.first_b
-        parts = np.empty(2 * (len(self.a) + len(self.b)), object)
-        at_a = 2 * (before_a[group_a] + before_b[group_a] + nth_a)
-        at_b = 2 * (before_a[group_b] + self.size_a[group_b] + before_b[group_b] + nth_b)
-        parts[at_a], parts[at_b] = np.array(a.ids, object)[self.a], np.array(b.ids, object)[self.b]
-        parts[at_a + 1] = np.where(nth_a == self.size_a[group_a] - 1, "|", ",")
-        parts[at_b + 1] = np.where(nth_b == self.size_b[group_b] - 1, ";", ",")
-        ends = 2 * np.cumsum(self.n_a + self.n_b)
-        items = parts.tolist()
-        return ["".join(items[e - 2 * n:e - 1]) if n else "" for e, n in zip(ends.tolist(), (self.n_a + self.n_b).tolist())]
+        # Every token's text in order of the groups; what they spell together is the answer for all texts.
+        parts = np.empty(len(self.a) + len(self.b), np.int64)
+        ids_a, ids_b = self.a.copy(), self.b + len(a.written)
+        ids_a[self.last_a] += len(a.spelled)
+        ids_b[self.last_b] += len(b.spelled)
+        ids_b[np.cumsum(self.n_b)[self.n_b > 0] - 1] += len(b.spelled)
+        parts[np.arange(len(ids_a)) + np.repeat(self.last_b + 1 - self.size_b, self.size_a)] = ids_a
+        parts[np.arange(len(ids_b)) + np.repeat(self.last_a + 1, self.size_b)] = ids_b
+        spelled = pa.concat_arrays([a.written, b.written]).take(pa.array(parts))
+        _, offsets, data = spelled.buffers()
+        ends = np.frombuffer(offsets, np.int32)[np.r_[0, np.cumsum(self.n_a + self.n_b)]]
+        return pa.Array.from_buffers(pa.string(), len(self.n_a), [None, pa.py_buffer(ends), data])
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's linked pairs of ids (a * PAIR + b), how often each is linked, and the number of pairs per text."""
-        texts, pairs, times = [], [], []
-        # Ids that a group repeats are counted first, so that a long group does not write out each occurrence.
-        sides = []
-        for ids, size in ((self.a, self.size_a), (self.b, self.size_b)):
-            group, _ = _spread(size)
-            packed, n = np.unique(group << 32 | ids, return_counts=True)
-            sizes = np.bincount(packed >> 32, minlength=len(size))
-            sides.append((packed & 0xFFFFFFFF, n, sizes, np.cumsum(sizes) - sizes))
-        (x, nx, sx, fx), (y, ny, sy, fy) = sides
-        # Each id of ``a`` in a group meets all ids of ``b`` there.
-        group = np.repeat(np.arange(len(sx)), sx)
-        total = np.cumsum(sy[group])
-        edges = np.r_[0, np.flatnonzero(np.diff(total // LINKED)) + 1, len(group)] if len(group) else np.zeros(1, int)
+        long = self.size_a * self.size_b > 64
+        (group, x, nx), (group_b, y, ny) = _repeats(self.a, self.size_a, long), _repeats(self.b, self.size_b, long)
+        size = np.bincount(group_b, minlength=len(long))
+        first = np.cumsum(size) - size
+        # Each id of ``a`` meets all ids of ``b`` in its group.
+        part = np.cumsum(size[group]) // LINKED
+        edges = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(group)]
+        keys, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for lo, hi in zip(edges[:-1], edges[1:]):
-            left, nth = _spread(sy[group[lo:hi]])
+            left, nth = _spread(size[group[lo:hi]])
             left += lo
-            right = fy[group[left]] + nth
-            key = self.text[group[left]] << 40 | x[left] * PAIR + y[right]
-            order = np.argsort(key, kind="stable")
-            key, n = key[order], (nx[left] * ny[right])[order]
-            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
-            texts.append(key[first] >> 40)
-            pairs.append(key[first] & (1 << 40) - 1)
-            times.append(np.add.reduceat(n, first) if len(first) else n)
-        if not texts:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(self.n_a), np.int64)
-        text, pair, n = (np.concatenate(v) for v in (texts, pairs, times))
-        if len(texts) > 1:  # a text may lie in several parts
-            order = np.lexsort((pair, text))
-            text, pair, n = text[order], pair[order], n[order]
-            first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(pair) != 0)])
-            text, pair, n = text[first], pair[first], np.add.reduceat(n, first)
-        return pair, n, np.bincount(text, minlength=len(self.n_a))
+            right = first[group[left]] + nth
+            key, n = _sums(self.text[group[left]] * PAIR ** 2 + x[left] * PAIR + y[right], nx[left] * ny[right])
+            keys.append(key)
+            times.append(n)
+        # A text may lie in several parts.
+        key, n = (keys[-1], times[-1]) if len(keys) <= 2 else _sums(np.concatenate(keys), np.concatenate(times))
+        return key % PAIR ** 2, n, np.bincount(key // PAIR ** 2, minlength=len(self.n_a))
 
 
 ALIGNED = ("{key} {type}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, "
@@ -201,17 +248,17 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key: str =
         files = context.broadcast((f.read(), g.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level(files.value[0]), piece_level(files.value[1])
+        a, b = worker_object(lambda: (byte_level(files.value[0]), piece_level(files.value[1])), *files.value)
         part = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at, rows in slices(batch["text"], 2_000_000):
-                found = Alignment(batch["text"].slice(at, rows).to_pylist(), a, b)
+                found = Alignment(batch["text"].slice(at, rows), a, b)
                 pairs, times, n = found.links()
                 ends = pa.array(np.r_[0, np.cumsum(n)], pa.int32())
                 links = np.bincount(found.text, found.size_a * found.size_b, minlength=rows).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].slice(at, rows), pa.array(found.n_a), pa.array(found.n_b), pa.array(found.n_groups),
-                     pa.array(links), pa.array(found.written(a, b), pa.string()), pa.ListArray.from_arrays(ends, pairs),
+                     pa.array(links), found.written(a, b), pa.ListArray.from_arrays(ends, pairs),
                      pa.ListArray.from_arrays(ends, times), pa.array(np.full(rows, part))],
                     [key, "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times", "part"])
                 part += 1

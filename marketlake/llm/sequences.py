@@ -110,10 +110,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
         definition = spark.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place = tokens.worker_encoder(definition.value), TaskContext.get().partitionId() << 40
+        encoder = tokens.worker_object(lambda: tokens.WordEncoder(definition.value), definition.value)
+        place = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at, rows in tokens.slices(batch["text"]):
-                ids, n = encoder.encode([t or "" for t in batch["text"].slice(at, rows).to_pylist()])
+                ids, n = encoder.encode(batch["text"].slice(at, rows))
                 ids, n = np.insert(ids, np.cumsum(n), end_id).astype("<u4"), n + 1
                 pieces = -(-n // size)
                 doc = np.repeat(np.arange(rows), pieces)

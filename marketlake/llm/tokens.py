@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Iterator
-from itertools import chain, islice
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,40 @@ MARK = "\x01"
 REMEMBERED = 600_000  # words
 
 
+class WordTable:
+    """Token ids of words; ``encode(words)``, which gives all ids and the number of each word's, sees a word once."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        self.encode = encode
+        self.numbers: dict[str, int] = {}
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def take(self, words: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in ``order`` (places, repeats allowed), and how many each has."""
+        if len(self.numbers) > REMEMBERED or len(self.ids) > 8 * REMEMBERED:
+            # The words learned first are kept: frequent words are learned early.
+            keep = len(self.numbers) // 2
+            self.numbers = dict(islice(self.numbers.items(), keep))
+            self.lengths = self.lengths[:keep]
+            self.ids = self.ids[:self.lengths.sum()]
+        new = [w for w in words if w not in self.numbers]
+        if new:
+            ids, lengths = self.encode(new)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(self.lengths)], pa.int32()), pa.array(self.ids))
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        taken = lists.take(pa.array(numbers[order]))
+        return taken.flatten().to_numpy(), taken.value_lengths().to_numpy()
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words between single blanks, which of them each word is, and the number of words in each text."""
+    lists = pc.split_pattern(texts, " ")
+    words = lists.flatten().dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), lists.value_lengths().to_numpy()
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
@@ -39,73 +74,41 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark = self._ids(MARK)
-        self.numbers: dict[str, int] = {"": 0}
-        self.ids, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        self.table = None
+        self.words = WordTable(self._learn)
 
     def _ids(self, text: str) -> list[int]:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return encoded.ids
 
-    def _forget(self) -> None:
-        """Drop the words learned last: frequent words are learned early."""
-        flat, start, lengths = self.table
-        keep = REMEMBERED // 2
-        self.numbers = dict(islice(self.numbers.items(), keep))
-        self.ids, self.lengths, self.table = [flat[:start[keep]]], [lengths[:keep]], None
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if MARK not in w]
-        for i in range(0, len(plain), 100):
-            some = plain[i:i + 100]
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found, lengths = [], []
+        for i in range(0, len(words), 500):
+            some = words[i:i + 500]
             ids = np.array(self._ids(f" {MARK} ".join(some)), np.uint32)
             marks = np.flatnonzero(ids == self.mark[0])
             if len(self.mark) == 1 and len(marks) == len(some) - 1:
-                self._add(some, np.delete(ids, marks), np.diff(np.r_[-1, marks, len(ids)]) - 1)
-            else:
-                self._learn_each(some)
-        self._learn_each([w for w in words if MARK in w])
-
-    def _learn_each(self, words: list[str]) -> None:
-        for word in words:
-            ids = np.array(self._ids(word), np.uint32)
-            self._add([word], ids, np.array([len(ids)]))
-
-    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        first = len(self.numbers)
-        self.numbers.update(zip(words, range(first, first + len(words))))
-        self.ids.append(ids)
-        self.lengths.append(lengths)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, one text after another, and the number of ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
-        new = list(set(chain.from_iterable(split)).difference(self.numbers))
-        if new or self.table is None:
-            self._learn(new)
-            flat, lengths = np.concatenate(self.ids), np.concatenate(self.lengths)
-            self.ids, self.lengths, self.table = [flat], [lengths], (flat, np.cumsum(lengths) - lengths, lengths)
-        flat, start, lengths = self.table
-        get = self.numbers.__getitem__
-        ends = np.cumsum([len(w) for w in split])
-        words = np.fromiter(map(get, chain.from_iterable(split)), np.int64, int(ends[-1]))
-        n = lengths[words]
-        upto = np.cumsum(n)
-        ids = flat[np.repeat(start[words] - upto + n, n) + np.arange(int(n.sum()))]
-        return ids, np.diff(np.r_[0, upto[ends - 1]])
-
-
-def worker_encoder(definition: str) -> WordEncoder:
-    """The encoder of this Python worker, which knows the words of the tasks before."""
+                found.append(np.delete(ids, marks))
+                lengths.append(np.diff(np.r_[-1, marks, len(ids)]) - 1)
+            else:  # a word holds the mark
+                each = [self._ids(w) for w in some]
+                found.append(np.array([i for ids in each for i in ids], np.uint32))
+                lengths.append(np.array([len(ids) for ids in each]))
+        return np.concatenate(found), np.concatenate(lengths)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, one text after another (NULL: none), and the number of ids of each text."""
+        words, order, n = split_words(pc.replace_substring(texts.fill_null(""), "\n", " "))
+        ids, lengths = self.words.take(words, order)
+        return ids, np.diff(np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(n)]])
+
+
+def worker_object(make: Callable, *key):
+    """What ``make`` returned in this Python worker for ``key``, so that tasks profit from the words of earlier ones."""
     # A function that is sent to workers by value gets new globals for each task; modules stay.
-    kept = sys.modules.setdefault("marketlake_encoders", types.ModuleType("marketlake_encoders"))
-    encoders = kept.__dict__.setdefault("encoders", {})
-    if definition not in encoders:
-        encoders.clear()
-        encoders[definition] = WordEncoder(definition)
-    return encoders[definition]
+    kept = sys.modules.setdefault("marketlake_kept", types.ModuleType("marketlake_kept"))
+    if getattr(kept, "key", None) != key:
+        kept.key, kept.value = key, make()
+    return kept.value
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -119,12 +122,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = worker_encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, first = worker_object(lambda: WordEncoder(definition.value), definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, counts = [], []
             keys = batch["key"].to_pylist()
             for at in slices(batch["text"]):
-                some, n = encoder.encode([t or "" for t in batch["text"].slice(*at).to_pylist()])
+                some, n = encoder.encode(batch["text"].slice(*at))
                 ends = np.cumsum(n)
                 ids.append(np.insert(some, ends, end_id))
                 counts.append(n + 1)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -113,9 +114,9 @@ def test_alignment_equals_plain_merge(docs, monkeypatch, linked):
     best: dict = {}
     for (x, _), n in held.items():
         best[x] = max(n, best.get(x, 0))
-    found = alignment.Alignment(texts, a, b)
+    found = alignment.Alignment(pa.array(texts), a, b)
     pairs, times, n = found.links()
-    assert found.written(a, b) == [";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in g) for g, _ in expected]
+    assert found.written(a, b).to_pylist() == [";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in g) for g, _ in expected]
     flat = [((x << 20 | y), k) for _, links in expected for (x, y), k in sorted(links.items())]
     assert list(zip(pairs.tolist(), times.tolist())) == flat and n.tolist() == [len(v) for _, v in expected]
     if linked > 50:
@@ -127,6 +128,20 @@ def test_alignment_equals_plain_merge(docs, monkeypatch, linked):
         stored.unpersist()
 
 
+def test_words_apart_give_the_ids_of_whole_texts():
+    with open(FILES["byte_bpe_50k.json"], encoding="utf-8") as f, open(FILES["piece_bpe_32k.model"], "rb") as g:
+        vocabularies = alignment.byte_level(f.read()), alignment.piece_level(g.read())
+    r = random.Random(8)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\u3000", "\x85", "\xa0", "\x1c", "'s", "it", "The", "12", ",", "...", "é", "语", "\u0301", "▁", "ab"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randint(1, 12))) for _ in range(4000)]
+    found = alignment.Alignment(pa.array(texts), *vocabularies)
+    for v, ids, n in zip(vocabularies, (found.a, found.b), (found.n_a, found.n_b)):
+        split = np.split(ids, np.cumsum(n)[:-1])
+        for text, some in zip(texts, split):
+            whole = v.encode(text) if "▁" not in text else []
+            assert some.tolist() == whole, repr(text)
+
+
 def test_vocabularies_read_texts_as_their_libraries_do():
     with open(FILES["byte_bpe_50k.json"], encoding="utf-8") as f:
         a = alignment.byte_level(f.read())
