@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import decontamination, mixing, neardup, rules, sharding, texts
-from marketlake.llm.queries import SHARDS, source_weights
+from marketlake.llm.queries import SHARDS, length_appeal, source_weights
 from marketlake.session import run_path, ship_python_code
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Only documents that pass the quality rules."""
+    """Only documents that pass the quality rules. NULL and empty texts fail them."""
     return rules.keep_good(docs)
 
 
@@ -33,25 +33,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Only documents that hold no benchmark item."""
+    """Only documents that hold no benchmark item. Documents without text stay."""
     ship_python_code()
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    leaks = decontamination.find_leaks(hashed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="text_hash")
-    return hashed.join(leaks.select(F.col("doc_id").alias("text_hash")).distinct(), "text_hash", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"), "text")
+    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="hash")
+    # Stored, so that Spark knows how few they are and need not shuffle the documents.
+    path = run_path(spark, "leaks")
+    leaks.select(F.col("doc_id").alias("hash")).distinct().write.parquet(path)
+    return rows.join(spark.read.parquet(path), "hash", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as often as the mix takes them: not at all, once or twice."""
-    # Documents with one id are drawn independently of each other.
-    rows = docs.withColumn("draw", F.xxhash64("doc_id", "text"))
-    mixed = mixing.mix(rows, F.size(texts.words(F.col("text"))), source_weights(), share=1.5, key="draw")
-    taken = mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select("doc.*").select(docs.columns)
+    """The documents as often as the mix takes them: not at all, once or twice; those without a word not at all."""
+    n_words = F.size(texts.words(F.col("text")))
+    mixed = mixing.mix(docs, n_words, source_weights(), share=1.5, appeal=length_appeal(n_words))
+    return mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its shard and its place there."""
-    return sharding.assign_shards(docs, F.col("doc_id"), SHARDS).select("doc.*", "shard", "slot")
+    """Every document with its shard and its place there, which replace input columns of these names."""
+    return sharding.assign_shards(docs.drop("shard", "slot"), F.col("doc_id"), SHARDS).select("doc.*", "shard", "slot")
 
 
 STAGES = [
