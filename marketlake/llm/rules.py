@@ -19,10 +19,14 @@ STOP_WORDS = (
     "el los las y que con por para una se del al es"
 ).split()
 
+# Letters that these four languages don't use. A text with more than one of them in 50 characters is in another
+# language, whose function words are not listed.
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-zªºÀÁÂÄÆÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜßàáâäæçèéêëìíîïñòóôöùúûüÿŒœŸ]]"
+
 
 @dataclass(frozen=True)
 class Threshold:
-    """A statistic must lie within [low, high]; None leaves that side open."""
+    """A statistic must lie within [low, high]; None leaves that side open. A NULL statistic doesn't apply."""
 
     statistic: str
     low: float | None = None
@@ -71,9 +75,9 @@ def _passes(rules: tuple[Threshold, ...]) -> Column:
     out = F.lit(True)
     for r in rules:
         if r.low is not None:
-            out = out & (F.col(r.statistic) >= r.low)
+            out = out & F.coalesce(F.col(r.statistic) >= r.low, F.lit(True))
         if r.high is not None:
-            out = out & (F.col(r.statistic) <= r.high)
+            out = out & F.coalesce(F.col(r.statistic) <= r.high, F.lit(True))
     return out
 
 
@@ -82,6 +86,7 @@ def statistics(docs: DataFrame, text: str = "text", keep: list[str] | None = Non
     keep = docs.columns if keep is None else keep
     t = F.col("t")
     lower = lambda w: F.lower(w).isin(STOP_WORDS)
+    listed = lambda n: F.when(n >= 2, n).when(50 * F.regexp_count(t, F.lit(OTHER_LETTERS)) <= F.length(t), n)
     base = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), docs[text].alias("t"))
     base = base.select("doc", "t", texts.words(t).alias("w"), texts.filled_lines(t).alias("lines"))
     counted = base.select(
@@ -92,7 +97,7 @@ def statistics(docs: DataFrame, text: str = "text", keep: list[str] | None = Non
         F.size("lines").alias("n_lines"),
         texts.repeats(F.col("lines")).cast("long").alias("n_dup_lines"),
         repeated_window_words(F.col("w")).cast("long").alias("n_repeat_words"),
-        F.size(F.filter("w", lower)).cast("long").alias("stop_words"),
+        _let(F.size(F.filter("w", lower)).cast("long"), listed).alias("stop_words"),
     )
     some = F.greatest(F.col("n_words"), F.lit(1))
     return counted.select(
@@ -109,7 +114,8 @@ def judge(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
     """Each document's statistics with ``base_failed`` and ``kept``.
 
     One row per input row, repeated rows included; the input's columns are in the struct ``doc``, so their
-    names cannot clash. A NULL or empty text has no words and fails.
+    names cannot clash. A NULL or empty text has no words and fails. Very long texts are measured whole, and an empty
+    table gives no rows. ``stop_words`` is NULL for texts in languages without a list, which need none.
     """
     judged = statistics(docs, text, keep).withColumn("base_failed", ~_passes(base))
     return judged.withColumn("kept", ~F.col("base_failed") & _passes(thresholds))

@@ -49,14 +49,16 @@ CLASSES = (
     CharClass(r"^[A-Za-z0-9]+$", 3.7),
     CharClass(r".", 3.9),
 )
-# Identifiers and samples that are no secrets: UUIDs, runs of one character, separator lines, alphabets, documented example keys.
+# No secrets, tested on the whole candidate: UUIDs, runs of one character, separator lines and the example keys of manuals.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(.)\1+$",
-    r"(?i)abcdefghijkl",
-    r"(?i)example|placeholder|changeme",
     r"^[-=_]+$",
+    r"EXAMPLE(KEY)?$",
 )
+# Words of samples and alphabets are taken out before the rest is measured: a path or an argument may hold one and a key.
+SAMPLES = r"(?i)example|placeholder|changeme|abcdefghijkl[a-z0-9+/]*"
+BLOCK = 256  # matches
 
 
 def _let(value: Column, then) -> Column:
@@ -85,8 +87,19 @@ def spans(text: Column, form: Format, rank: int, accept=None) -> Column:
                                stop.alias("stop"))).cast(SPAN)
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.when(good, one).otherwise(none)).alias("spans"))
 
+    # Each step copies the list so far. Lists are kept short by counting from the start of a block of matches.
     zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(form.pattern), F.aggregate(found, zero, step, lambda s: s["spans"])).otherwise(none)
+    blocks = _let(found, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")),
+        lambda i: F.aggregate(F.slice(all_, i * BLOCK + 1, F.lit(BLOCK)), zero, step)))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    starts = lambda each: F.aggregate(each, begin, lambda s, b: F.struct(
+        (s["at"] + b["at"]).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")), lambda s: s["starts"])
+    moved = lambda spans, by: F.transform(spans, lambda x: F.struct(
+        (x["start"] + by).alias("start"), x["rank"].alias("rank"), x["kind"].alias("kind"), (x["stop"] + by).alias("stop")))
+    joined = _let(blocks, lambda each: _let(starts(each), lambda at: F.flatten(
+        F.transform(each, lambda b, i: moved(b["spans"], F.get(at, i))))))
+    return F.when(text.rlike(form.pattern), joined).otherwise(none)
 
 
 def window_entropy(text: Column, width: int | Column = WINDOW) -> Column:
@@ -123,14 +136,16 @@ def looks_random(candidate: Column) -> Column:
     least = limits(CLASSES[-1])
     for c in reversed(CLASSES[:-1]):
         least = F.when(candidate.rlike(c.pattern), limits(c)).otherwise(least)
-    return ~allowed & _let(least, lambda x: window_entropy(candidate, x["width"]) >= x["bits"])
+    measured = F.regexp_replace(candidate, SAMPLES, "")
+    return ~allowed & _let(least, lambda x: window_entropy(measured, x["width"]) >= x["bits"])
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Per document, the spans of known formats (``base``) and all spans (``found``), ordered by start.
 
     The input's columns (or ``keep``) are in the struct ``doc``. NULL and empty texts have no spans;
-    repeated rows are scanned like any other. High-entropy spans come on top of the known formats.
+    repeated rows are scanned like any other, and an empty table gives no rows. Very long texts are scanned whole, in
+    time proportional to their length. High-entropy spans come on top of the known formats.
     """
     keep = docs.columns if keep is None else keep
     rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), F.coalesce(docs[text], F.lit("")).alias("t"))
