@@ -7,10 +7,12 @@ files of finished tasks alone, on any store, so a lost executor leaves no half-w
 
 from __future__ import annotations
 
+import json
+import re
 import sys
 import types
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from marketlake.llm import packing
 RUNS = "part int, first long, doc_ids array<long>, lengths array<long>, blocks binary, block_index binary"
 RUN_IDS = 1 << 20  # token ids in a row of the set, unless one document has more
 MARK = "\x01"
+CONTROLS = re.compile("[\x02-\x1f\x7f]")
 REMEMBERED = 600_000  # words
 
 
@@ -44,13 +47,19 @@ class WordTable:
             self.numbers = dict(islice(self.numbers.items(), keep))
             self.lengths = self.lengths[:keep]
             self.ids = self.ids[:self.lengths.sum()]
-        new = [w for w in words if w not in self.numbers]
-        if new:
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            # Words of one kind together, as some kinds can be encoded faster.
+            kind = np.fromiter((2 * words[i].isascii() + words[i].isalpha() for i in unknown.tolist()), np.int8, len(unknown))
+            unknown = unknown[np.argsort(kind, kind="stable")]
+            new = [words[i] for i in unknown.tolist()]
             ids, lengths = self.encode(new)
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            first = len(self.numbers)
+            self.numbers.update(zip(new, range(first, first + len(new))))
+            numbers[unknown] = np.arange(first, first + len(new))
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
         lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(self.lengths)], pa.int32()), pa.array(self.ids))
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         taken = lists.take(pa.array(numbers[order]))
         return taken.flatten().to_numpy(), taken.value_lengths().to_numpy()
 
@@ -66,34 +75,53 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
     Right for tokenizers that never join characters across a blank or a line end, which is tested for each
-    vocabulary in use. New words are encoded together, with a mark between them.
+    vocabulary in use. New words are encoded together. Where tokens at the end of a word are spelled differently, they
+    show where a word of letters ends; other words have a mark between them.
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        from tokenizers import Tokenizer, normalizers
+
+        self.tokenizer, self.ascii = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        # Normalising is slow and often means no more than lower case in plain English words.
+        letters = "".join(map(chr, range(33, 127)))
+        rule = self.tokenizer.normalizer
+        self.lower = rule is not None and rule.normalize_str(f"{letters} {letters}") == f"{letters} {letters}".lower()
+        if self.lower:
+            self.ascii.normalizer = normalizers.Sequence([])
         self.mark = self._ids(MARK)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.words = WordTable(self._learn)
 
     def _ids(self, text: str) -> list[int]:
-        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        tokenizer = self.tokenizer
+        if self.lower and text.isascii() and not CONTROLS.search(text):
+            tokenizer, text = self.ascii, text.lower()
+        (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return encoded.ids
 
     def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found, lengths = [], []
-        for i in range(0, len(words), 500):
-            some = words[i:i + 500]
+        found, at = [], 0
+        while at < len(words):
+            some = words[at:at + 250]
+            at += len(some)
+            if some[-1].isalpha() and some[0].isalpha():
+                ids = np.array(self._ids(" ".join(some)), np.uint32)
+                last = np.flatnonzero(self.last[ids])
+                if len(last) == len(some) and last[-1] == len(ids) - 1:
+                    found.append((ids, np.diff(last, prepend=-1)))
+                    continue
             ids = np.array(self._ids(f" {MARK} ".join(some)), np.uint32)
             marks = np.flatnonzero(ids == self.mark[0])
             if len(self.mark) == 1 and len(marks) == len(some) - 1:
-                found.append(np.delete(ids, marks))
-                lengths.append(np.diff(np.r_[-1, marks, len(ids)]) - 1)
+                found.append((np.delete(ids, marks), np.diff(np.r_[-1, marks, len(ids)]) - 1))
             else:  # a word holds the mark
                 each = [self._ids(w) for w in some]
-                found.append(np.array([i for ids in each for i in ids], np.uint32))
-                lengths.append(np.array([len(ids) for ids in each]))
-        return np.concatenate(found), np.concatenate(lengths)
+                found.append((np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each])))
+        return tuple(np.concatenate(part) for part in zip(*found))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another (NULL: none), and the number of ids of each text."""
@@ -152,7 +180,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     rows.mapInArrow(encode, RUNS).write.option("compression", "none").parquet(path)
 
 
-def slices(column: pa.Array, characters: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, characters: int = 12_000_000) -> Iterator[tuple[int, int]]:
     """(offset, rows) of pieces with about ``characters`` bytes, so that work space stays bounded."""
     size = np.array([len(x.as_buffer() or b"") if x.is_valid else 0 for x in column], np.int64)
     piece = np.cumsum(size) // characters
