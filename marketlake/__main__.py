@@ -44,10 +44,11 @@ def stream(argv) -> int:
     parser = argparse.ArgumentParser(prog="marketlake stream", description="Start a market-data stream.")
     parser.add_argument("job", choices=STREAMS)
     parser.add_argument("source", help="folder of messages/ticks, or a Kafka topic")
-    parser.add_argument("sink", help="output folder (history_ingest: base folder for history, quarantine, metrics)")
+    parser.add_argument("sink", help="output folder (history_ingest: name of the history table)")
     parser.add_argument("checkpoint", help="checkpoint folder of this stream")
     parser.add_argument("--source-format", default="parquet")
     parser.add_argument("--option", action="append", default=[], help="source option key=value (repeatable)")
+    parser.add_argument("--rejects", help="history_ingest: folder for rejected records and metrics")
     parser.add_argument("--available-now", action="store_true")
     args = parser.parse_args(argv)
     opts = dict(o.split("=", 1) for o in args.option)
@@ -66,8 +67,10 @@ def stream(argv) -> int:
     elif args.job == "tick_dedup":
         q = streaming.tick_dedup_query(src, args.sink, args.checkpoint, **common)
     else:
-        q = streaming.history_ingest_query(src, f"{args.sink}/history", f"{args.sink}/quarantine",
-                                           f"{args.sink}/metrics", args.checkpoint, **common)
+        if not args.rejects:
+            parser.error("history_ingest needs --rejects")
+        q = streaming.history_ingest_query(src, args.sink, f"{args.rejects}/quarantine", f"{args.rejects}/metrics",
+                                           args.checkpoint, **common)
     q.awaitTermination()
     return 0
 

@@ -22,7 +22,6 @@ from marketlake.operators import sequencing as sq
 from marketlake.operators.history import cutoff
 
 KEYS = ["symbol"]
-EMA_FULL_BLOCK = 512  # least rows in a block of the full-history EMA
 EMA_DROPPED = 1e-20  # weight below which older blocks are left out
 
 
@@ -186,7 +185,7 @@ def ema_block(decay: float) -> int:
     """Rows after which a close weighs less than ``EMA_DROPPED``."""
     if not 0 < decay < 1:
         raise ValueError("decay must lie between 0 and 1")
-    return max(EMA_FULL_BLOCK, math.ceil(math.log(EMA_DROPPED) / math.log(decay)))
+    return math.ceil(math.log(EMA_DROPPED) / math.log(decay))
 
 
 def ema_full_history(history: DataFrame, decay: float = EMA_DECAY, block: int | None = None,

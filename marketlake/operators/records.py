@@ -28,9 +28,10 @@ BAD_VALUE = "bad_value"
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-# Full ISO-8601 dates and times, with seconds and zone offset optional. Casts alone also take bare
-# times, years and zone names.
-ISO_TIME = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\s*$"
+# ISO-8601 dates and times, basic (20250304T1230) or extended, with minutes, seconds, their fraction and the zone optional.
+# Casts alone also take bare times, years and zone names, and refuse some of these forms.
+ISO_TIME = (r"^\s*(\d{4})(-?)(\d{2})\2(\d{2})"
+            r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\s*$")
 
 
 def _vtype(v: Column) -> Column:
@@ -88,7 +89,14 @@ def _timestamp() -> Column:
     """ISO-8601 text to an instant; no zone means UTC (the session zone), offsets are applied."""
     t = _field("timestamp")
     text = F.when(_is_string(t), F.try_variant_get(t, "$", "string"))
-    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
+    part = lambda i: F.regexp_extract(text, ISO_TIME, i)
+    filled = lambda c, empty: F.when(c == "", empty).otherwise(c)
+    zone = F.regexp_replace(part(9), r"^([+-]\d{2}):?(\d{2})?$", "$1:$2")
+    full = F.concat(part(1), F.lit("-"), part(3), F.lit("-"), part(4), F.lit("T"), filled(part(5), "00"), F.lit(":"),
+                    filled(part(6), "00"), F.lit(":"), filled(part(7), "00"), F.lit("."), filled(part(8), "0"),
+                    F.when(zone.endswith(":"), F.concat(zone, F.lit("00"))).otherwise(zone))
+    # Most times can be cast as they are; only the others are taken apart.
+    return F.when(text.rlike(ISO_TIME), F.coalesce(text.try_cast("timestamp"), full.try_cast("timestamp")))
 
 
 def _number(key: str) -> Column:

@@ -3,10 +3,8 @@
 The history and analytics tables are date-partitioned catalog tables (``sources.store``). The
 jobs here start from snapshot files, which they must not change: each loads the snapshot into a
 fresh table in the store's layout (a one-time ingest), applies the maintenance step and returns
-the table as it is afterwards, so every run is repeatable. On a live store the step runs in
-place and touches only what it must, e.g. ``BarTable(spark, "history").purge(as_of)`` drops
-expired date partitions and rewrites one boundary day, and ``upsert`` rewrites only the dates its
-source touches. Outputs and staging go beneath the shared checkpoint folder.
+the table as it is afterwards, so every run is repeatable. ``plans.live`` holds the jobs that keep
+lasting tables up to date in place. Outputs and staging go beneath the shared checkpoint folder.
 """
 
 from __future__ import annotations

@@ -60,10 +60,11 @@ def read_messages(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
 def tick_rows(messages: DataFrame) -> DataFrame:
     """Ticks of messages (``value``, ``timestamp``) that hold one tick object or an array of them.
 
-    A message that cannot be parsed gives one row with its arrival time and no other value.
+    A message that cannot be parsed gives one row with its arrival time and no other value; an empty array gives none.
     """
     parsed = F.from_json(F.col("value").cast("string"), ArrayType(TICKS))
-    return messages.select(F.explode_outer(parsed).alias("t"), F.col("timestamp").alias("_published")).select(
+    unknown = F.array(F.lit(None).cast(TICKS))
+    return messages.select(F.explode(F.coalesce(parsed, unknown)).alias("t"), F.col("timestamp").alias("_published")).select(
         "t.tick_id", "t.timestamp", "t.symbol", "t.price", "t.volume",
         F.coalesce(F.col("t.received_at"), F.col("_published")).alias("received_at"),
     )

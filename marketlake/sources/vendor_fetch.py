@@ -19,15 +19,21 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from marketlake.functions.timefuncs import local_date
+from marketlake.session import run_path, ship_python_code
 from marketlake.sources.vendors import VENDOR_COLUMN_NAMES
 
 FETCH_SCHEMA = (
     "bar_id long, vendor string, symbol string, fetched_at timestamp, timestamp timestamp, "
     "open double, high double, low double, close double, volume double"
 )
+ANSWERS = FETCH_SCHEMA + ", day date, error string"
 _FIELDS = ["timestamp", "open", "high", "low", "close", "volume"]
 
 
@@ -92,3 +98,54 @@ class VendorFetchSource(DataSource):
     def fetch(self, symbol: str, day: dt.date, options: dict):
         """Return the one-minute bars of ``symbol`` on ``day`` (a list of dicts)."""
         raise NotImplementedError
+
+
+# Fetches by request: a source is a function from requests (vendor, symbol, day) to bars, so that callers can replace it.
+
+def fetch_requests(vendor_bars: DataFrame) -> DataFrame:
+    """The vendors, symbols and New York dates of some bars."""
+    return vendor_bars.select("vendor", "symbol", local_date("timestamp").alias("day")).distinct()
+
+
+def landed_source(vendor_bars: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Answers from bars that have been fetched before."""
+    return lambda requests: vendor_bars.withColumn("day", local_date("timestamp")).join(
+        requests, ["vendor", "symbol", "day"], "left_semi")
+
+
+def client_source(fetch: Callable[[str, str, dt.date], list[dict]], failures: str, attempts: int = 3,
+                  tasks: int = 64) -> Callable[[DataFrame], DataFrame]:
+    """Answers from a vendor's client: ``fetch(vendor, symbol, day)`` returns bars as dicts with the vendor's keys.
+
+    Requests are dealt out to ``tasks`` tasks. A fetch that raises is tried ``attempts`` times; then the request is added,
+    with the error, to the Parquet folder ``failures``, and the others go on.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for vendor, symbol, day in batch.itertuples(index=False):
+                bars, error = [], None
+                for _ in range(attempts):
+                    try:
+                        bars, error = fetch(vendor, symbol, day) or [], None
+                        break
+                    except Exception as exc:  # whatever the client raises must not stop other requests
+                        error = f"{type(exc).__name__}: {exc}"
+                at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                named = [{VENDOR_COLUMN_NAMES.get(k, k): v for k, v in bar.items()} for bar in bars]
+                rows = [(i, vendor, symbol, at, b.get("timestamp"), *[_number(b.get(f)) for f in _FIELDS[1:]], day, None)
+                        for i, b in enumerate(named)]
+                rows += [(None, vendor, symbol, at, *[None] * 6, day, error)] if error else []
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in ANSWERS.split(", ")])
+
+    def answer(requests: DataFrame) -> DataFrame:
+        spark = requests.sparkSession
+        ship_python_code()
+        # Stored, so that no request is sent again when the answers are read more than once.
+        path = run_path(spark, "answers")
+        dealt = requests.select("vendor", "symbol", "day").repartition(tasks)
+        dealt.mapInPandas(run, ANSWERS).write.parquet(path)
+        stored = spark.read.parquet(path)
+        stored.where("error is not null").select("vendor", "symbol", "day", "fetched_at", "error").write.mode("append").parquet(failures)
+        return stored.where("error is null").drop("error", "day")
+
+    return answer

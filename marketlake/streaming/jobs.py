@@ -10,6 +10,7 @@ after the watermark passes its end, and rows arriving behind the watermark are d
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators import bars, records
-from marketlake.schemas import MARKET_DATA_COLUMNS
+from marketlake.sources.store import BarTable
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -154,18 +155,18 @@ def late_counts_query(ticks: DataFrame, counts_path: str, checkpoint: str, delay
 class HistoryIngest:
     """``foreachBatch`` body that validates bar messages and stores them.
 
-    Per micro-batch: accepted records go to the history folder (partitioned by date, then batch),
-    rejects (with message id, raw text and reason) to the quarantine folder, and one metrics row
-    records messages read, rows stored, rows rejected and the store duration. Every output is written beneath a partition
-    named for the batch id with a dynamic overwrite, so a batch replayed after a failure replaces
-    its own earlier output instead of adding to it; the offsets are committed by the checkpoint
-    only after this function returns.
+    Per micro-batch: accepted records go to the history table, rejects (with message id, raw text and reason) to the
+    quarantine folder, and one metrics row records messages read, rows stored, rows rejected and the store duration.
+    Every output is written to partitions named for the stream and the batch, so a batch replayed after a failure
+    replaces its own earlier output instead of adding to it; the offsets are committed by the checkpoint only after this
+    function returns. ``stream`` tells the batches of several streams into one table apart.
     """
 
-    def __init__(self, history_path: str, quarantine_path: str, metrics_path: str):
-        self.history_path = history_path
+    def __init__(self, history: str, quarantine_path: str, metrics_path: str, stream: str):
+        self.history = history
         self.quarantine_path = quarantine_path
         self.metrics_path = metrics_path
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -180,9 +181,7 @@ class HistoryIngest:
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
         ).persist()
         try:
-            good = records.accepted_history(classified).withColumn("date", F.to_date("time"))
-            good = good.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            _write_batch(good.hint("rebalance", "date"), self.history_path, ["date", "batch_id"])
+            BarTable(spark, self.history).store_batch(records.accepted_history(classified), f"{self.stream}-{batch_id}")
             bad = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "position", "reason",
                 F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
@@ -199,18 +198,18 @@ class HistoryIngest:
         _write_batch(metrics.coalesce(1), self.metrics_path, ["batch_id"])
 
 
-def history_ingest_query(messages: DataFrame, history_path: str, quarantine_path: str, metrics_path: str,
+def history_ingest_query(messages: DataFrame, history: str, quarantine_path: str, metrics_path: str,
                          checkpoint: str, available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Consume the bar topic, validate and normalise records, store good ones, quarantine the rest."""
-    sink = HistoryIngest(history_path, quarantine_path, metrics_path)
+    """Consume the bar topic, validate and normalise records, store good ones in table ``history``, quarantine the rest.
+
+    The table is made if it doesn't exist. The checkpoint folder names the stream.
+    """
+    BarTable.create(messages.sparkSession, history)
+    sink = HistoryIngest(history, quarantine_path, metrics_path, hashlib.blake2b(checkpoint.encode(), digest_size=6).hexdigest())
     w = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName("history_ingest")
     return _trigger(w, available_now, processing_time).start()
 
 
-def read_history_folder(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MARKET_DATA_COLUMNS)
-
-
 def read_json_messages(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder of JSON messages written by the stats jobs."""
     raw = spark.read.text(path)

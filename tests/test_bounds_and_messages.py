@@ -36,6 +36,17 @@ def test_only_iso_times_are_accepted(spark, text, good):
     assert row["reason"] == (None if good else "bad_value")
 
 
+def test_all_forms_of_iso_times_are_read(spark):
+    zones = ["", "Z", "+05", "-0530", "+05:30"]
+    clocks = ["T12", "T12:30", "T1230", "T12:30:05", "T123005", "T12:30:05.25", "T12:30:05,123456789", "T123005.5", " 12:30"]
+    times = [d + rest for d in ("2025-03-04", "20250304") for rest in ("", *(c + z for c in clocks for z in zones))]
+    got = records.decode_bars(messages(spark, *(json.dumps(BAR | {"timestamp": t}) for t in times))).collect()
+    for r in got:
+        want = dt.datetime.fromisoformat(times[r["msg_id"]])
+        assert r["timestamp"] == (want.astimezone(dt.timezone.utc).replace(tzinfo=None) if want.tzinfo else want)
+    assert len(got) == len(times)
+
+
 @pytest.fixture
 def new_york_host():
     before = os.environ.get("TZ")
@@ -94,18 +105,23 @@ def test_a_strategy_runs_on_three_columns(spark):
 
 def test_tick_messages_hold_one_tick_or_several(spark):
     tick = '{"tick_id": %d, "symbol": "AAA", "price": 1.5, "volume": 2}'
-    rows = spark.createDataFrame([(tick % 1,), (f"[{tick % 2}, {tick % 3}]",), ("{broken",)], "value string").withColumn(
+    rows = spark.createDataFrame([(tick % 1,), (f"[{tick % 2}, {tick % 3}]",), ("{broken",), ("[]",)], "value string").withColumn(
         "timestamp", F.lit("2025-03-03 15:00:00").cast("timestamp"))
     got = topics.tick_rows(rows).collect()
     assert sorted(r["tick_id"] or 0 for r in got) == [0, 1, 2, 3] and all(r["received_at"] for r in got)
 
 
+def test_full_history_ema_with_a_fast_decay(spark):
+    rows = bars(spark, *[f"2025-03-03 {15 + m // 60}:{m % 60:02d}:00" for m in range(130)])
+    got = indicators.ema_full_history(rows, decay=0.2).collect()
+    assert [x["ema_all"] for x in got] == pytest.approx([1.0] * 130)
+
+
 def test_compaction_rewrites_only_days_with_copies(spark, monkeypatch):
     table = load_table(spark, "compact", bars(spark, "2025-03-03 15:00:00", "2025-03-03 15:00:00", "2025-03-04 15:00:00"))
     written = []
-    replace = type(table).replace_partitions
-    monkeypatch.setattr(type(table), "replace_partitions", lambda self, rows, job="replace": (
-        written.append({r["date"] for r in rows.select(F.to_date("time").alias("date")).collect()}), replace(self, rows, job)))
+    replace = type(table).replace_dates
+    monkeypatch.setattr(type(table), "replace_dates", lambda self, rows, dates: (written.append(set(dates)), replace(self, rows, dates)))
     table.compact()
     table.compact()
     assert written == [{dt.date(2025, 3, 3)}] and table.table().count() == 2

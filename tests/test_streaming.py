@@ -8,6 +8,7 @@ import pytest
 
 from marketlake.schemas import BAR_MESSAGES, SLIDING_STATS, TICKS, TUMBLING_STATS
 from marketlake.sources import topics
+from marketlake.sources.store import BarTable
 from marketlake.streaming import jobs
 
 
@@ -142,12 +143,12 @@ def test_history_ingest_stores_and_quarantines(spark, tmp_path):
     write_step(spark, src, 0, [(1, "raw", 0, 0, None, good, t0), (2, "raw", 0, 1, None, "{oops", t0)], BAR_MESSAGES)
     write_step(spark, src, 1, [(3, "raw", 0, 2, None, "[]", t0), (4, "raw", 0, 3, None, good, t0)], BAR_MESSAGES)
     msgs = topics.read_messages(spark, src, streaming=True, options={"recursiveFileLookup": "true", "maxFilesPerTrigger": 1})
-    q = jobs.history_ingest_query(msgs, out + "/h", out + "/q", out + "/m", out + "/ck", available_now=True)
+    q = jobs.history_ingest_query(msgs, "ingested_bars", out + "/q", out + "/m", out + "/ck", available_now=True)
     q.awaitTermination()
     # A second run against the same checkpoint finds nothing new.
     msgs = topics.read_messages(spark, src, streaming=True, options={"recursiveFileLookup": "true", "maxFilesPerTrigger": 1})
-    jobs.history_ingest_query(msgs, out + "/h", out + "/q", out + "/m", out + "/ck", available_now=True).awaitTermination()
-    stored = jobs.read_history_folder(spark, out + "/h").collect()
+    jobs.history_ingest_query(msgs, "ingested_bars", out + "/q", out + "/m", out + "/ck", available_now=True).awaitTermination()
+    stored = BarTable(spark, "ingested_bars").read().collect()
     assert len(stored) == 2 and all(r["volume"] == 10 and json.loads(r["additional_data"]) == {"vwap": 1.0} for r in stored)
     rejects = spark.read.parquet(out + "/q").collect()
     assert [(r["msg_id"], r["reason"], r["raw"]) for r in rejects] == [(2, "malformed_json", "{oops")]
@@ -156,12 +157,9 @@ def test_history_ingest_stores_and_quarantines(spark, tmp_path):
 
 
 def test_history_ingest_replay_replaces_its_batch(spark, tmp_path):
-    from marketlake.streaming.jobs import HistoryIngest
-
     good = json.dumps({"timestamp": "2023-06-26T10:00:00Z", "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1})
     batch = spark.createDataFrame([(1, "raw", 0, 0, None, good, T("10:03"))], BAR_MESSAGES)
-    out = str(tmp_path)
-    sink = HistoryIngest(out + "/h", out + "/q", out + "/m")
-    sink(batch, 0)
-    sink(batch, 0)
-    assert jobs.read_history_folder(spark, out + "/h").count() == 1
+    table = BarTable.create(spark, "replayed_bars")
+    for stream in ("one", "one", "two"):
+        jobs.HistoryIngest(table.name, f"{tmp_path}/q", f"{tmp_path}/m", stream)(batch, 0)
+    assert table.read().count() == 2
