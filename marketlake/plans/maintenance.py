@@ -38,7 +38,7 @@ def vendor_bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*vendors.VENDOR_OUTPUT)
 
 
-_LATEST_VENDOR_SQL = """
+LATEST_VENDOR_SQL = """
 SELECT * EXCLUDE (rk) FROM (
   SELECT vendor, symbol, CAST("timestamp" AS TIMESTAMP) AS "timestamp",
          CASE WHEN lower(CAST("open" AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE "open" END AS "open",
@@ -52,7 +52,7 @@ SELECT * EXCLUDE (rk) FROM (
 ) WHERE rk = 1
 """
 
-VENDOR_BARS_INGEST_SQL = _LATEST_VENDOR_SQL.format(keys='vendor, symbol, "timestamp"', where="")
+VENDOR_BARS_INGEST_SQL = LATEST_VENDOR_SQL.format(keys='vendor, symbol, "timestamp"', where="")
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ WHERE k.vendor = 'kestrel' AND m.vendor = 'lumen'
 """
 
 
-def _vendor_as_history_sql(extra: str) -> str:
+def vendor_as_history_sql(extra: str) -> str:
     return f"""SELECT "timestamp" AS "time", symbol, "open", high, low, "close",
   CAST(CASE WHEN volume IS NULL THEN NULL ELSE sign(volume) * floor(abs(volume) + 0.5) END AS BIGINT) AS volume,
   {extra} AS additional_data"""
@@ -112,8 +112,8 @@ def bars_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BARS_BACKFILL_SQL = f"""
-WITH s AS ({_LATEST_VENDOR_SQL.format(keys='symbol, "timestamp"', where="WHERE vendor = 'kestrel'")})
-{_vendor_as_history_sql("'{}'")} FROM s
+WITH s AS ({LATEST_VENDOR_SQL.format(keys='symbol, "timestamp"', where="WHERE vendor = 'kestrel'")})
+{vendor_as_history_sql("'{}'")} FROM s
 WHERE NOT EXISTS (SELECT 1 FROM bar_history h WHERE h.symbol = s.symbol AND CAST(h."time" AS TIMESTAMP) = s."timestamp")
 """
 
@@ -126,8 +126,8 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HISTORY_UPSERT_SQL = f"""
-WITH s AS ({_LATEST_VENDOR_SQL.format(keys='symbol, "timestamp"', where="")}),
-src AS ({_vendor_as_history_sql("'{\"vendor\":\"' || vendor || '\"}'")} FROM s),
+WITH s AS ({LATEST_VENDOR_SQL.format(keys='symbol, "timestamp"', where="")}),
+src AS ({vendor_as_history_sql("'{\"vendor\":\"' || vendor || '\"}'")} FROM s),
 h AS ({HISTORY_SQL})
 SELECT * FROM h WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.symbol = h.symbol AND src."time" = h."time")
 UNION ALL SELECT * FROM src

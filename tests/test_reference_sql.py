@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlake.plans import history, maintenance, ticks
+from marketlake.plans import history, live, maintenance, ticks
 from tests.oracle import compare, duck
 
 CASES = {
@@ -12,6 +12,7 @@ CASES = {
     "retention_purge": (maintenance.retention_purge, maintenance.RETENTION_PURGE_SQL),
     "history_upsert": (maintenance.history_upsert, maintenance.HISTORY_UPSERT_SQL),
     "history_compact": (maintenance.history_compact, maintenance.HISTORY_COMPACT_SQL),
+    "vendor_fetch_backfill": (live.vendor_fetch_backfill, live.VENDOR_FETCH_BACKFILL_SQL),
     "merge_feeds": (maintenance.merge_feeds, maintenance.MERGE_FEEDS_SQL),
     "vendor_reconcile": (maintenance.vendor_reconcile, maintenance.VENDOR_RECONCILE_SQL),
     "late_ticks": (ticks.late_ticks, ticks.LATE_TICKS_SQL),
