@@ -200,6 +200,26 @@ def accepted_history(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*history_columns(), extras_json().alias("additional_data"))
 
 
+# The second vendor's names of the bar keys.
+VENDOR_KEYS = {"Datetime": "timestamp", "Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
+
+
+def reprocess(rejected: DataFrame) -> DataFrame:
+    """Rejected records (``raw``) with the vendor's keys renamed, classified again: ``reason`` is NULL for those that now pass.
+
+    A key is renamed only where the record lacks the new one. Records that pass have the history columns; the others
+    have NULLs there.
+    """
+    read = rejected.withColumn("_elem", F.try_parse_json("raw"))
+    read = read.withColumn("_rec", F.try_variant_get("_elem", "$", "map<string,variant>"))
+    name = lambda k: F.coalesce(F.get(F.map_values(F.map_filter(names, lambda old, new: (old == k) & ~F.map_contains_key("_rec", new))), F.lit(0)), k)
+    names = F.create_map(*[F.lit(x) for pair in VENDOR_KEYS.items() for x in pair])
+    read = read.withColumn("_rec", F.transform_keys("_rec", lambda k, v: name(k))).withColumn("reason", reject_reason())
+    columns = [*history_columns(), extras_json().alias("additional_data")]
+    passed = F.when(F.col("reason").isNull(), F.struct(*columns))
+    return read.withColumn("_bar", passed).drop("_elem", "_rec").select("*", "_bar.*").drop("_bar")
+
+
 def quarantine_report(messages: DataFrame) -> DataFrame:
     """Rejected records per UTC publish date and reason, with the distinct messages involved."""
     rej = classify(messages).where(F.col("reason").isNotNull())

@@ -105,7 +105,7 @@ def tick_dedup_query(ticks: DataFrame, sink_path: str, checkpoint: str, delay: s
     return _trigger(w, available_now, processing_time).start()
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+def write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     """Replace the partitions that ``df`` holds, so that a batch run again does not store its rows twice."""
     (
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -146,7 +146,7 @@ def late_counts_query(ticks: DataFrame, counts_path: str, checkpoint: str, delay
             F.count_if(window_end <= watermark).alias("n_dropped"),
             F.unix_millis(F.max("timestamp")).alias("latest_ms"),
         )
-        _write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ["batch_id"])
+        write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ["batch_id"])
 
     w = ticks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).queryName("late_counts")
     return _trigger(w, available_now, processing_time).start()
@@ -171,31 +171,27 @@ class HistoryIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = time.time()
-        # Counts ride along with the writes (observed metrics), so no extra pass over the batch.
+        # Messages are counted while they are read for the first time.
         seen = Observation(f"messages_{batch_id}")
-        checked = Observation(f"records_{batch_id}")
-        messages = batch.observe(seen, F.count(F.lit(1)).alias("messages"))
-        classified = records.classify(messages).observe(
-            checked,
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_stored"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
-        ).persist()
+        classified = records.classify(batch.observe(seen, F.count(F.lit(1)).alias("messages"))).persist()
         try:
+            stored, rejected = classified.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
+            # Spark drops the reading, and with it the count, from the plan of a query that turns out to have no rows.
+            messages = seen.get["messages"] if stored + rejected else batch.count()
             BarTable(spark, self.history).store_batch(records.accepted_history(classified), f"{self.stream}-{batch_id}")
             bad = classified.where(F.col("reason").isNotNull()).select(
                 "msg_id", "position", "reason",
                 F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
-                "published_at",
+                "published_at", F.lit(False).alias("stored"),
             ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            _write_batch(bad.hint("rebalance"), self.quarantine_path, ["batch_id"])
+            write_batch(bad.hint("rebalance"), self.quarantine_path, ["batch_id"])
         finally:
             classified.unpersist()
-        counts = {**seen.get, **checked.get}
         metrics = spark.createDataFrame(
-            [(batch_id, counts["messages"], counts["rows_stored"], counts["rows_rejected"], int((time.time() - start) * 1000))],
+            [(batch_id, messages, stored, rejected, int((time.time() - start) * 1000))],
             "batch_id long, messages long, rows_stored long, rows_rejected long, duration_ms long",
         )
-        _write_batch(metrics.coalesce(1), self.metrics_path, ["batch_id"])
+        write_batch(metrics.coalesce(1), self.metrics_path, ["batch_id"])
 
 
 def history_ingest_query(messages: DataFrame, history: str, quarantine_path: str, metrics_path: str,

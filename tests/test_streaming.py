@@ -163,3 +163,13 @@ def test_history_ingest_replay_replaces_its_batch(spark, tmp_path):
     for stream in ("one", "one", "two"):
         jobs.HistoryIngest(table.name, f"{tmp_path}/q", f"{tmp_path}/m", stream)(batch, 0)
     assert table.read().count() == 2
+
+
+def test_ingest_of_batches_without_good_records(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for i, value in enumerate(["[]", "{oops", "[{}]"]):
+        write_step(spark, src, i, [(i, "raw", 0, i, None, value, T("10:03"))], BAR_MESSAGES)
+        msgs = topics.read_messages(spark, src, streaming=True, options={"recursiveFileLookup": "true"})
+        jobs.history_ingest_query(msgs, "no_bars", out + "/q", out + "/m", out + "/ck", available_now=True).awaitTermination()
+    metrics = spark.read.parquet(out + "/m").orderBy("batch_id").collect()
+    assert [(r["messages"], r["rows_stored"], r["rows_rejected"]) for r in metrics] == [(1, 0, 0), (1, 0, 1), (1, 0, 1)]
