@@ -7,6 +7,7 @@ period's last session). Reference SQL constants (DuckDB) state the same results
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,6 +245,42 @@ def strategy_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.sma_param_sweep(_history(spark, data_dir))
 
 
+# Strategies by name: any query over view ``market_data`` that returns time, symbol and close.
+TREND_QUERIES = {
+    "minute_trend": "SELECT time, symbol, max(close) AS close FROM market_data WHERE close IS NOT NULL GROUP BY 1, 2",
+    "hour_trend": "SELECT date_trunc('HOUR', time) AS time, symbol, max(close) AS close FROM market_data "
+                  "WHERE close IS NOT NULL GROUP BY 1, 2",
+}
+
+
+def strategy_trade_log(spark: SparkSession, data_dir: str, queries: dict[str, str] = TREND_QUERIES) -> DataFrame:
+    """Every trade of holding one unit while the close is above its 20-row mean, for each strategy's query."""
+    _history(spark, data_dir).createOrReplaceTempView("market_data")
+    logs = [strategies.sma_trades(strategies.with_order_columns(spark.sql(query))).select(F.lit(name).alias("strategy"), "*")
+            for name, query in queries.items()]
+    return reduce(DataFrame.unionByName, logs)
+
+
+STRATEGY_TRADE_LOG_SQL = """
+WITH bars AS (
+  SELECT 'minute_trend' AS strategy, CAST("time" AS TIMESTAMP) AS t, symbol, max("close") AS c
+  FROM bar_history WHERE "close" IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'hour_trend', date_trunc('hour', CAST("time" AS TIMESTAMP)), symbol, max("close")
+  FROM bar_history WHERE "close" IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT *, c > round(avg(c) OVER (PARTITION BY strategy, symbol ORDER BY t ROWS BETWEEN 19 PRECEDING AND CURRENT ROW), 6) AS held
+  FROM bars
+), turns AS (
+  SELECT * FROM p QUALIFY held <> coalesce(lag(held) OVER (PARTITION BY strategy, symbol ORDER BY t), false)
+), pairs AS (
+  SELECT *, lead(t) OVER w AS exit_t, lead(c) OVER w AS exit_c FROM turns WINDOW w AS (PARTITION BY strategy, symbol ORDER BY t)
+)
+SELECT strategy, symbol, t AS entry_time, c AS entry_price, exit_t AS exit_time, exit_c AS exit_price, exit_c - c AS profit
+FROM pairs WHERE held
+"""
+
+
 def learned_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.learned_strategy(_history(spark, data_dir))
 

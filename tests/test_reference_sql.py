@@ -38,6 +38,7 @@ CASES = {
     "ema": (history.ema, history.EMA_SQL),
     "price_change": (history.price_change, history.PRICE_CHANGE_SQL),
     "gain_loss": (history.gain_loss, history.GAIN_LOSS_SQL),
+    "strategy_trade_log": (history.strategy_trade_log, history.STRATEGY_TRADE_LOG_SQL),
     "rsi": (history.rsi, history.RSI_SQL),
     "recency_weights": (history.recency_weights, history.RECENCY_WEIGHTS_SQL),
     "session_gap_fill": (history.session_gap_fill, history.SESSION_GAP_FILL_SQL),
