@@ -26,7 +26,7 @@ def source_weights() -> Column:
     return F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("rank") % 3)
 
 
-def length_appeal(n_words: str | Column) -> Column:
+def length_appeal(n_words: Column) -> Column:
     """Long texts teach more than fragments: one of 1000 words is wanted half again as often as one of 100."""
     return F.log10(F.lit(10) + n_words)
 
@@ -87,7 +87,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "sizes")
     docs = read_documents(spark, data_dir).select("doc_id", "source", F.size(texts.words(F.col("text"))).alias("n_words"))
     docs.write.parquet(path)
-    mixed = mixing.mix(spark.read.parquet(path), F.col("n_words"), source_weights(), share=1.5, appeal=length_appeal("n_words"))
+    mixed = mixing.mix(spark.read.parquet(path), F.col("n_words"), source_weights(), share=1.5, appeal=length_appeal(F.col("n_words")))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
