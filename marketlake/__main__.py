@@ -21,10 +21,10 @@ from pyspark.sql import SparkSession
 
 
 def jobs() -> dict:
-    from marketlake.plans import history, maintenance, messages, ticks
+    from marketlake.plans import history, live, maintenance, messages, ticks
 
     out = {}
-    for mod in (ticks, history, messages, maintenance):
+    for mod in (ticks, history, messages, maintenance, live):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             returns = inspect.signature(fn).return_annotation
@@ -34,12 +34,13 @@ def jobs() -> dict:
     return out
 
 
-STREAMS = ("tumbling_stats", "sliding_stats", "tick_bars", "tick_dedup", "history_ingest")
+STREAMS = ("tumbling_stats", "sliding_stats", "tick_bars", "tick_dedup", "live_indicators", "history_ingest")
 
 
 def stream(argv) -> int:
     from marketlake.sources import topics
     from marketlake.streaming import jobs as streaming
+    from marketlake.streaming.live_indicators import live_indicators_query
 
     parser = argparse.ArgumentParser(prog="marketlake stream", description="Start a market-data stream.")
     parser.add_argument("job", choices=STREAMS)
@@ -62,6 +63,8 @@ def stream(argv) -> int:
         q = streaming.tumbling_stats_query(src, args.sink, args.checkpoint, **common)
     elif args.job == "sliding_stats":
         q = streaming.sliding_stats_query(src, args.sink, args.checkpoint, **common)
+    elif args.job == "live_indicators":
+        q = live_indicators_query(src, args.sink, args.checkpoint, **common)
     elif args.job == "tick_bars":
         q = streaming.tick_bars_query(src, args.sink, args.checkpoint, **common)
     elif args.job == "tick_dedup":

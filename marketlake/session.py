@@ -15,8 +15,8 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the cluster names none (as in a bare local session), the warehouse directory, which is
-    shared storage on a cluster, provides one and it is registered as the checkpoint folder.
+    A local session without one uses a folder in its warehouse directory, which is registered as the checkpoint folder.
+    On a cluster that could be a folder of one machine, so there the setting is needed.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(root)
     return root
