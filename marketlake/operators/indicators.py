@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import EMA_DECAY
-from marketlake.functions.ordering import HISTORY_ORDER, ascending
+from marketlake.functions.ordering import HISTORY_ORDER, ascending, descending
 from marketlake.operators import sequencing as sq
 from marketlake.operators.history import cutoff
 
@@ -290,16 +290,15 @@ def indicators(history: DataFrame, sma_n: int = 20, ema_n: int = 20, rsi_changes
 def latest_indicators(history: DataFrame, as_of, lookback: int = 20) -> DataFrame:
     """Indicators of each symbol's last row at or before ``as_of``.
 
-    Only the last ``lookback + 1`` rows of a symbol can influence its last row, so the window runs
-    over those rows alone (at most ``lookback + 1`` per symbol).
+    Only the last ``lookback + 1`` rows of a symbol can influence its last row. Each task keeps no more of a symbol's rows
+    before the shuffle (a WindowGroupLimit), and the indicators' window runs over those alone.
     """
     h = history.where(F.col("time") <= F.lit(cutoff(as_of)))
-    seqd = sequence_history(h, with_total=True)
-    tail = seqd.where(F.col(sq.SEQ) >= F.col(sq.TOTAL) - 1 - lookback)
-    w = Window.partitionBy(*KEYS).orderBy(sq.SEQ)
-    df = add_indicators(tail, w)
-    last = df.where(F.col(sq.SEQ) == F.col(sq.TOTAL) - 1)
-    return last.select("symbol", "time", "close", "sma_20", "ema_20", "rsi_14")
+    newest = Window.partitionBy(*KEYS).orderBy(*descending(HISTORY_ORDER))
+    tail = h.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= lookback + 1)
+    tail = tail.withColumn(sq.SEQ, F.count(F.lit(1)).over(Window.partitionBy(*KEYS)) - F.col("_rank"))
+    df = add_indicators(tail, Window.partitionBy(*KEYS).orderBy(sq.SEQ))
+    return df.where(F.col("_rank") == 1).select("symbol", "time", "close", "sma_20", "ema_20", "rsi_14")
 
 
 def recency_weights(history: DataFrame, as_of, decay: float = EMA_DECAY) -> DataFrame:
@@ -318,8 +317,6 @@ def latest_n_per_symbol(history: DataFrame, as_of, n: int = 20) -> DataFrame:
     A row_number filter plans as a WindowGroupLimit: each task keeps only its top ``n`` rows per
     symbol before the shuffle, so a busy symbol ships at most ``n`` rows per task.
     """
-    from marketlake.functions.ordering import descending
-
     h = history.where(F.col("time") <= F.lit(cutoff(as_of)))
     w = Window.partitionBy("symbol").orderBy(*descending(HISTORY_ORDER))
     ranked = h.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

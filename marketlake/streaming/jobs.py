@@ -34,7 +34,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def with_trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if processing_time:
@@ -51,7 +51,7 @@ def _json_sink(rows: DataFrame, sink: str, checkpoint: str, fmt: str, options, a
         w = w.format("kafka").option("topic", sink).options(**(options or {}))
     else:
         w = w.format("text").option("path", sink)
-    return _trigger(w, available_now, processing_time).start()
+    return with_trigger(w, available_now, processing_time).start()
 
 
 def tumbling_stats_query(ticks: DataFrame, sink: str, checkpoint: str, fmt: str = "text", delay: str = "5 seconds",
@@ -85,7 +85,7 @@ def tick_bars_query(ticks: DataFrame, table_path: str, checkpoint: str, delay: s
         out.writeStream.outputMode("append").format("parquet").option("path", table_path)
         .option("checkpointLocation", checkpoint).partitionBy("date").queryName("tick_bars")
     )
-    return _trigger(w, available_now, processing_time).start()
+    return with_trigger(w, available_now, processing_time).start()
 
 
 def tick_dedup_query(ticks: DataFrame, sink_path: str, checkpoint: str, delay: str = "10 minutes",
@@ -102,7 +102,7 @@ def tick_dedup_query(ticks: DataFrame, sink_path: str, checkpoint: str, delay: s
         out.writeStream.outputMode("append").format("parquet").option("path", sink_path)
         .option("checkpointLocation", checkpoint).queryName("tick_dedup")
     )
-    return _trigger(w, available_now, processing_time).start()
+    return with_trigger(w, available_now, processing_time).start()
 
 
 def write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -149,7 +149,7 @@ def late_counts_query(ticks: DataFrame, counts_path: str, checkpoint: str, delay
         write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ["batch_id"])
 
     w = ticks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).queryName("late_counts")
-    return _trigger(w, available_now, processing_time).start()
+    return with_trigger(w, available_now, processing_time).start()
 
 
 class HistoryIngest:
@@ -203,7 +203,7 @@ def history_ingest_query(messages: DataFrame, history: str, quarantine_path: str
     BarTable.create(messages.sparkSession, history)
     sink = HistoryIngest(history, quarantine_path, metrics_path, hashlib.blake2b(checkpoint.encode(), digest_size=6).hexdigest())
     w = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName("history_ingest")
-    return _trigger(w, available_now, processing_time).start()
+    return with_trigger(w, available_now, processing_time).start()
 
 
 def read_json_messages(spark: SparkSession, path: str, schema) -> DataFrame:

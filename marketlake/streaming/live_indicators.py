@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from marketlake.functions.numeric import EMA_DECAY
 from marketlake.operators import records
 from marketlake.session import ship_python_code
-from marketlake.streaming.jobs import _trigger, use_rocksdb_state, write_batch
+from marketlake.streaming.jobs import use_rocksdb_state, with_trigger, write_batch
 
 WINDOW, CHANGES = 20, 15
 KEPT = max(WINDOW, CHANGES + 1)
@@ -78,7 +78,7 @@ def live_indicators_query(messages: DataFrame, path: str, checkpoint: str, avail
         write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
 
     w = current.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _trigger(w.queryName("live_indicators"), available_now, processing_time).start()
+    return with_trigger(w.queryName("live_indicators"), available_now, processing_time).start()
 
 
 def read_live_indicators(spark: SparkSession, path: str) -> DataFrame:
