@@ -200,6 +200,18 @@ def accepted_history(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*history_columns(), extras_json().alias("additional_data"))
 
 
+def sort_out(messages: DataFrame) -> DataFrame:
+    """One row per record: the history columns if it passes, else ``reason`` and its raw text.
+
+    A message's text is in none of the rows of its good records, so the rows take no more room than the records.
+    """
+    classified = classify(messages)
+    passes = F.col("reason").isNull()
+    bar = F.when(passes, F.struct(*history_columns(), extras_json().alias("additional_data")))
+    rows = classified.select("msg_id", "position", "published_at", "reason", F.when(~passes, _raw_text()).alias("raw"), bar.alias("_bar"))
+    return rows.select("*", "_bar.*").drop("_bar")
+
+
 # The second vendor's names of the bar keys.
 VENDOR_KEYS = {"Datetime": "timestamp", "Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
 

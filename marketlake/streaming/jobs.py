@@ -171,24 +171,24 @@ class HistoryIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = time.time()
-        # Messages are counted while they are read for the first time.
+        # Messages are counted while they are read for the first time. They are dealt out anew before they are parsed, as a
+        # file may hold so many that one task would keep a large part of the batch.
         seen = Observation(f"messages_{batch_id}")
-        classified = records.classify(batch.observe(seen, F.count(F.lit(1)).alias("messages"))).persist()
+        messages = batch.observe(seen, F.count(F.lit(1)).alias("messages")).select("msg_id", "value", "published_at")
+        sorted_out = records.sort_out(messages.hint("rebalance")).persist()
         try:
-            stored, rejected = classified.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
+            stored, rejected = sorted_out.agg(F.count_if(F.col("reason").isNull()), F.count_if(F.col("reason").isNotNull())).first()
             # Spark drops the reading, and with it the count, from the plan of a query that turns out to have no rows.
-            messages = seen.get["messages"] if stored + rejected else batch.count()
-            BarTable(spark, self.history).store_batch(records.accepted_history(classified), f"{self.stream}-{batch_id}")
-            bad = classified.where(F.col("reason").isNotNull()).select(
-                "msg_id", "position", "reason",
-                F.when(F.col("position").isNull(), F.col("value")).otherwise(F.to_json("_elem")).alias("raw"),
-                "published_at", F.lit(False).alias("stored"),
+            n_messages = seen.get["messages"] if stored + rejected else batch.count()
+            BarTable(spark, self.history).store_batch(sorted_out.where(F.col("reason").isNull()), f"{self.stream}-{batch_id}")
+            bad = sorted_out.where(F.col("reason").isNotNull()).select(
+                "msg_id", "position", "reason", "raw", "published_at", F.lit(False).alias("stored"),
             ).withColumn("batch_id", F.lit(batch_id).cast("long"))
             write_batch(bad.hint("rebalance"), self.quarantine_path, ["batch_id"])
         finally:
-            classified.unpersist()
+            sorted_out.unpersist()
         metrics = spark.createDataFrame(
-            [(batch_id, messages, stored, rejected, int((time.time() - start) * 1000))],
+            [(batch_id, n_messages, stored, rejected, int((time.time() - start) * 1000))],
             "batch_id long, messages long, rows_stored long, rows_rejected long, duration_ms long",
         )
         write_batch(metrics.coalesce(1), self.metrics_path, ["batch_id"])

@@ -156,6 +156,31 @@ def test_history_ingest_stores_and_quarantines(spark, tmp_path):
     assert [(r["messages"], r["rows_stored"], r["rows_rejected"]) for r in metrics] == [(2, 1, 1), (2, 1, 0)]
 
 
+@pytest.fixture
+def kept(spark, monkeypatch):
+    """What an ingest of long messages (made up), all in one partition, holds while it stores them: bytes and partitions."""
+    bars = [{"timestamp": f"2023-06-26T{10 + i // 60}:{i % 60:02}:00Z", "open": i, "high": i, "low": i, "close": i, "volume": i, "vwap": i}
+            for i in range(300)]
+    rows = [(i, "raw", 0, i, None, json.dumps([b | {"symbol": f"S{i}"} for b in bars]), T("16:00")) for i in range(40)]
+    found = {"text": sum(len(r[5]) for r in rows)}
+    cached = lambda: sum(x.memSize() + x.diskSize() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, store = cached(), BarTable.store_batch
+
+    def look(self, stored, batch):
+        found.update(bytes=cached() - before, partitions=stored.rdd.getNumPartitions())
+        store(self, stored, batch)
+
+    monkeypatch.setattr(BarTable, "store_batch", look)
+    return found, spark.createDataFrame(rows, BAR_MESSAGES).coalesce(1)
+
+
+def test_ingest_keeps_no_message_text_with_good_records(spark, tmp_path, kept):
+    found, batch = kept
+    table = BarTable.create(spark, "long_messages")
+    jobs.HistoryIngest(table.name, f"{tmp_path}/q", f"{tmp_path}/m", "one")(batch, 0)
+    assert table.read().count() == 12_000 and 0 < found["bytes"] < found["text"]
+
+
 def test_history_ingest_replay_replaces_its_batch(spark, tmp_path):
     good = json.dumps({"timestamp": "2023-06-26T10:00:00Z", "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1})
     batch = spark.createDataFrame([(1, "raw", 0, 0, None, good, T("10:03"))], BAR_MESSAGES)
