@@ -181,6 +181,14 @@ def test_ingest_keeps_no_message_text_with_good_records(spark, tmp_path, kept):
     assert table.read().count() == 12_000 and 0 < found["bytes"] < found["text"]
 
 
+def test_messages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, kept):
+    found, batch = kept
+    table = BarTable.create(spark, "spread_messages")
+    jobs.HistoryIngest(table.name, f"{tmp_path}/q", f"{tmp_path}/m", "one")(batch, 0)
+    (row,) = spark.read.parquet(f"{tmp_path}/m").collect()
+    assert (row["messages"], row["rows_stored"], row["rows_rejected"]) == (40, 12_000, 0) and found["partitions"] > 1
+
+
 def test_history_ingest_replay_replaces_its_batch(spark, tmp_path):
     good = json.dumps({"timestamp": "2023-06-26T10:00:00Z", "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1})
     batch = spark.createDataFrame([(1, "raw", 0, 0, None, good, T("10:03"))], BAR_MESSAGES)
